@@ -274,9 +274,8 @@ SELECT file_name, sheet, line_no, precio, producto_id, sucursal_id, received_at
 ORDER BY received_at, file_name, sheet NULLS FIRST, line_no LIMIT 5"""
 
 DISTINCT_STORE_IDS = """
-SELECT sucursal_id, row_number() OVER (ORDER BY r, f, s NULLS FIRST, l) AS first_seen
-FROM (SELECT sucursal_id, arg_min(received_at, k) AS r, arg_min(file_name, k) AS f, arg_min(sheet, k) AS s,
-             arg_min(line_no, k) AS l
+SELECT sucursal_id, row_number() OVER (ORDER BY m) AS first_seen
+FROM (SELECT sucursal_id, min(k) AS m
       FROM (SELECT *, row_number() OVER (ORDER BY received_at, file_name, sheet NULLS FIRST, line_no) AS k FROM price_rows)
       GROUP BY sucursal_id)"""
 
@@ -369,8 +368,8 @@ WHERE file_name NOT IN (SELECT file_name FROM price_rows)"""
 
 SHEET_WEEKS = """
 SELECT file_name, sheet,
-       list_filter(list_filter(regexp_extract_all(sheet, '[0-9]+'), x -> length(x) = 8),
-                   x -> list_contains(list_filter(regexp_extract_all(file_name, '[0-9]+'), y -> length(y) = 8), x))[1]
+       list_filter(list_filter(regexp_extract_all(sheet, '[0-9]+'), lambda x: length(x) = 8),
+                   lambda x: list_contains(list_filter(regexp_extract_all(file_name, '[0-9]+'), lambda y: length(y) = 8), x))[1]
          AS week
 FROM (SELECT DISTINCT file_name, unnest(sheets) AS sheet FROM file_arrivals)"""
 
@@ -379,7 +378,7 @@ SELECT file_name, received_at, week,
        CAST(floor((epoch(received_at) - epoch(CAST(week AS TIMESTAMP))) / 86400) AS INTEGER) AS lag_days,
        CAST(row_number() OVER (PARTITION BY file_name ORDER BY received_at) AS INTEGER) AS delivery,
        floor((epoch(received_at) - epoch(CAST(week AS TIMESTAMP))) / 86400) > 7 AS late
-FROM (SELECT *, strptime(list_filter(regexp_extract_all(file_name, '[0-9]+'), x -> length(x) = 8)[-1], '%Y%m%d')::DATE AS week
+FROM (SELECT *, strptime(list_filter(regexp_extract_all(file_name, '[0-9]+'), lambda x: length(x) = 8)[-1], '%Y%m%d')::DATE AS week
       FROM file_arrivals)"""
 
 DESCRIBE_TEXT_COLUMNS = """
