@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.functions.codes import mask_date_like, repair_product_code, week_of_row
+from pricehouse.functions.codes import NO_DATA, mask_date_like, repair_product_code, week_of_row
 from pricehouse.operators.ids import assign_ids
 from pricehouse.operators.joins import expand_codes, sized_broadcast
 from pricehouse.operators.quality import split_rejects
@@ -75,12 +75,34 @@ def missing(c: Column) -> Column:
 
 
 def price_as_double(precio: Column, file_name: Column, line_no: Column) -> Column:
-    """Parse a non-empty price; a non-numeric one fails the load whatever the ANSI setting."""
-    return F.coalesce(
-        precio.try_cast("double"),
-        F.raise_error(F.concat(F.lit("non-numeric price '"), precio, F.lit("' in "), file_name,
-                               F.lit(" line "), line_no.cast("string"))),
+    """Parse a price; '' and null give null, other non-numeric text fails the load.
+
+    A CASE (not ``coalesce``) keeps the error in its own branch, so filters
+    on the result that the optimizer pushes down never evaluate it.
+    """
+    parsed = precio.try_cast("double")
+    error = F.raise_error(
+        F.concat(F.lit("non-numeric price '"), precio, F.lit("' in "), file_name, F.lit(" line "),
+                 line_no.cast("string"))
+    ).cast("double")
+    return F.when(missing(precio), F.lit(None).cast("double")).when(parsed.isNull(), error).otherwise(parsed)
+
+
+def stage_rows(weeks: DataFrame, crosswalk: DataFrame, first_week: str | None = FIRST_WEEK) -> DataFrame:
+    """Steps 1-3 over week-tagged earliest-delivery lines: drop, repair, expand.
+
+    ``initial`` marks rows of ``first_week``, which keep their raw keys.
+    """
+    kept = weeks.na.drop("any", subset=["producto_id", "sucursal_id"])
+    initial = F.lit(False) if first_week is None else (F.col("semanaId") == F.lit(first_week))
+    staged = kept.withColumn("initial", initial)
+    staged = staged.withColumn(
+        "code", F.when(F.col("initial"), F.col("producto_id")).otherwise(repair_product_code(F.col("producto_id")))
+    ).withColumn(
+        "sucursalId",
+        F.when(F.col("initial"), F.col("sucursal_id")).otherwise(mask_date_like(F.col("sucursal_id"))),
     )
+    return expand_codes(staged, "code", crosswalk, "antiguoId", "productoId", "productoId")
 
 
 def number_loaded_rows(
@@ -97,16 +119,7 @@ def number_loaded_rows(
     earliest arrival (when ``by_arrival``), then file and sheet.  Within a
     unit rows follow ``line_no`` and then the matched ``productoId``.
     """
-    kept = weeks.na.drop("any", subset=["producto_id", "sucursal_id"])
-    initial = F.lit(False) if first_week is None else (F.col("semanaId") == F.lit(first_week))
-    staged = kept.withColumn("initial", initial)
-    staged = staged.withColumn(
-        "code", F.when(F.col("initial"), F.col("producto_id")).otherwise(repair_product_code(F.col("producto_id")))
-    ).withColumn(
-        "sucursalId",
-        F.when(F.col("initial"), F.col("sucursal_id")).otherwise(mask_date_like(F.col("sucursal_id"))),
-    )
-    expanded = expand_codes(staged, "code", crosswalk, "antiguoId", "productoId", "productoId")
+    expanded = stage_rows(weeks, crosswalk, first_week)
     arrival = F.when(~F.col("initial"), F.col("file_received")) if by_arrival else F.lit(None)
     order = [
         F.when(F.col("initial"), 0).otherwise(1),
@@ -120,29 +133,21 @@ def number_loaded_rows(
 
 
 def split_loaded(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Step 5: facts and rejects of numbered rows."""
-    initial = numbered.where(F.col("initial")).select(
-        "precioId",
-        "productoId",
-        "sucursalId",
-        "semanaId",
-        "precio",
-        "file_name",
-        "line_no",
-    )
+    """Step 5: facts and rejects of staged rows (with ``precioId`` when numbered)."""
+    has_ids = "precioId" in numbered.columns
+    fact_cols = [c for c in FACT_COLUMNS if has_ids or c != "precioId"]
+    reject_cols = [c for c in REJECT_COLUMNS if has_ids or c != "precioId"]
+    initial = numbered.where(F.col("initial"))
     initial = initial.withColumn(
-        "precio",
-        F.when(missing(F.col("precio")), F.lit(None).cast("double")).otherwise(
-            price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no"))
-        ),
-    ).select(*FACT_COLUMNS)
+        "precio", price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no"))
+    ).select(*fact_cols)
     weekly = numbered.where(~F.col("initial"))
     rules = [(missing(F.col("precio")), MISSING_PRICE), (F.col("productoId").isNull(), UNKNOWN_PRODUCT)]
     good, bad = split_rejects(weekly, rules)
     facts = good.withColumn(
         "precio", price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no"))
-    ).select(*FACT_COLUMNS)
-    rejects = bad.select(*REJECT_COLUMNS)
+    ).select(*fact_cols)
+    rejects = bad.select(*reject_cols)
     return initial.unionByName(facts), rejects
 
 
@@ -207,6 +212,21 @@ def price_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded_prices(spark, sf_dir).facts
 
 
+def fact_values(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """The build's facts without their ids: which rows become facts does not depend on numbering.
+
+    Reports that only aggregate facts use this and skip the range shuffle of
+    the numbering.  With ``store``, only that store's facts are produced and
+    the store filter reaches the Parquet scan (a repaired or raw store id
+    equals an ordinary id only when the raw id already does).
+    """
+    weeks = weeks_of(spark, sf_dir)
+    if store is not None and store != NO_DATA and "00:00:00" not in store:
+        weeks = weeks.where(F.col("sucursal_id") == F.lit(store))
+    facts, _ = split_loaded(stage_rows(weeks, crosswalk_of(spark, sf_dir)))
+    return facts if store is None else facts.where(F.col("sucursalId") == F.lit(store))
+
+
 def repair_price_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every price line with its product code and store id repaired."""
     rows = read_price_rows(spark, sf_dir)

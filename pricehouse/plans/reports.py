@@ -20,10 +20,10 @@ from pricehouse.functions.codes import (
     week_from_filename,
 )
 from pricehouse.operators.joins import expand_codes, sized_broadcast
-from pricehouse.plans.prices import crosswalk_of, loaded_prices, missing, price_facts, weeks_of
+from pricehouse.plans.prices import crosswalk_of, fact_values, missing, stage_rows, weeks_of
 from pricehouse.plans.products import build_products, read_product_feed
 from pricehouse.plans.stores import build_stores, read_store_feed
-from pricehouse.schema import BUSIEST_STORE, UNKNOWN_PRODUCT, read_price_rows, read_table
+from pricehouse.schema import BUSIEST_STORE, read_price_rows, read_table
 
 
 def average_by_store(facts: DataFrame, store: str | None = BUSIEST_STORE) -> DataFrame:
@@ -38,7 +38,7 @@ def average_by_store(facts: DataFrame, store: str | None = BUSIEST_STORE) -> Dat
 
 def store_average_price(spark: SparkSession, sf_dir: str, store: str | None = BUSIEST_STORE) -> DataFrame:
     """The business query: mean loaded price at one store (``store=None``: every store)."""
-    return average_by_store(price_facts(spark, sf_dir), store)
+    return average_by_store(fact_values(spark, sf_dir, store), store)
 
 
 def weekly_rule_rows(weeks: DataFrame, crosswalk: DataFrame, store: str | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def store_average_from_raw(spark: SparkSession, sf_dir: str, store: str | None =
 
 def chain_average_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean loaded price per chain (``N-M`` of the store id) and week."""
-    facts = price_facts(spark, sf_dir).where(F.col("precio").isNotNull())
+    facts = fact_values(spark, sf_dir).where(F.col("precio").isNotNull())
     chained = facts.select(chain_from_store_id(F.col("sucursalId")).alias("chain"), "semanaId", "precio")
     return (
         chained.where(F.col("chain").isNotNull())
@@ -90,7 +90,7 @@ def province_average_price(spark: SparkSession, sf_dir: str) -> DataFrame:
         .join(sized_broadcast(stores.provincia), "provinciaId")
         .select("sucursalId", "provincia")
     )
-    facts = price_facts(spark, sf_dir).where(F.col("precio").isNotNull())
+    facts = fact_values(spark, sf_dir).where(F.col("precio").isNotNull())
     joined = facts.join(sized_broadcast(store_province), "sucursalId")
     return joined.groupBy("provincia", "semanaId").agg(F.count("*").alias("n"), F.avg("precio").alias("avg_precio"))
 
@@ -99,7 +99,7 @@ def brand_average_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price level per brand and week: count, mean, min and max."""
     products = build_products(read_product_feed(spark, sf_dir))
     product_brand = products.producto.select("productoId", "marcaId").join(sized_broadcast(products.marca), "marcaId")
-    facts = price_facts(spark, sf_dir).where(F.col("precio").isNotNull() & F.col("productoId").isNotNull())
+    facts = fact_values(spark, sf_dir).where(F.col("precio").isNotNull() & F.col("productoId").isNotNull())
     joined = facts.join(sized_broadcast(product_brand.select("productoId", "marca")), "productoId")
     return joined.groupBy("marca", "semanaId").agg(
         F.count("*").alias("n"),
@@ -135,7 +135,7 @@ def reject_summary_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weekly_store_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per week: fact rows, known stores with facts, distinct products with facts."""
     store_ids = read_table(spark, sf_dir, "store_feed").select(F.col("id").alias("sucursalId"), F.lit(True).alias("known"))
-    facts = price_facts(spark, sf_dir).join(sized_broadcast(store_ids), "sucursalId", "left")
+    facts = fact_values(spark, sf_dir).join(sized_broadcast(store_ids), "sucursalId", "left")
     return facts.groupBy("semanaId").agg(
         F.count("*").alias("facts"),
         F.count_distinct(F.when(F.col("known"), F.col("sucursalId"))).alias("stores"),
@@ -145,7 +145,7 @@ def weekly_store_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_price_spread_by_week(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per product and week: facts, stores, min, max and mean price."""
-    facts = price_facts(spark, sf_dir).where(F.col("precio").isNotNull() & F.col("productoId").isNotNull())
+    facts = fact_values(spark, sf_dir).where(F.col("precio").isNotNull() & F.col("productoId").isNotNull())
     return facts.groupBy("productoId", "semanaId").agg(
         F.count("*").alias("n"),
         F.count_distinct("sucursalId").alias("stores"),
@@ -161,7 +161,7 @@ def week_over_week_price_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     The window runs over weekly means, so each (product, store) partition
     holds at most one row per week.
     """
-    facts = price_facts(spark, sf_dir).where(
+    facts = fact_values(spark, sf_dir).where(
         F.col("precio").isNotNull() & F.col("productoId").isNotNull() & (F.col("sucursalId") != NO_DATA)
     )
     weekly = facts.groupBy("productoId", "sucursalId", "semanaId").agg(F.avg("precio").alias("avg_precio"))
@@ -178,10 +178,15 @@ def week_over_week_price_change(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def unknown_product_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raw product codes rejected as unknown: lines and the first and last week they occur."""
-    rejects = loaded_prices(spark, sf_dir).rejects.where(F.col("tipoError") == UNKNOWN_PRODUCT)
-    return rejects.groupBy("producto_id").agg(
-        F.count_distinct("precioId").alias("lines"),
+    """Raw product codes rejected as unknown: lines and the first and last week they occur.
+
+    A weekly row with no crosswalk match yields its code-1 rejects from one
+    numbered row, so lines are counted on the staged rows, without ids.
+    """
+    staged = stage_rows(weeks_of(spark, sf_dir), crosswalk_of(spark, sf_dir))
+    unknown = staged.where(~F.col("initial") & F.col("productoId").isNull())
+    return unknown.groupBy("producto_id").agg(
+        F.count("*").alias("lines"),
         F.min("semanaId").alias("first_week"),
         F.max("semanaId").alias("last_week"),
     )
@@ -203,7 +208,7 @@ def price_rows_per_store(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_distinct_products_by_store(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per store: exact fact count and a HyperLogLog++ estimate of distinct products."""
-    facts = price_facts(spark, sf_dir).where(F.col("productoId").isNotNull())
+    facts = fact_values(spark, sf_dir).where(F.col("productoId").isNotNull())
     return facts.groupBy("sucursalId").agg(
         F.count("*").alias("facts"), F.approx_count_distinct("productoId", rsd).alias("products")
     )
