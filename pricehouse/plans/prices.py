@@ -132,11 +132,14 @@ def number_loaded_rows(
     return assign_ids(expanded, "precioId", order, start=start)
 
 
-def split_loaded(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Step 5: facts and rejects of staged rows (with ``precioId`` when numbered)."""
+def split_loaded(numbered: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Step 5: facts and rejects of staged rows (with ``precioId`` when numbered).
+
+    ``keep`` names extra columns carried into both outputs.
+    """
     has_ids = "precioId" in numbered.columns
-    fact_cols = [c for c in FACT_COLUMNS if has_ids or c != "precioId"]
-    reject_cols = [c for c in REJECT_COLUMNS if has_ids or c != "precioId"]
+    fact_cols = [c for c in FACT_COLUMNS if has_ids or c != "precioId"] + list(keep)
+    reject_cols = [c for c in REJECT_COLUMNS if has_ids or c != "precioId"] + list(keep)
     initial = numbered.where(F.col("initial"))
     initial = initial.withColumn(
         "precio", price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no"))
