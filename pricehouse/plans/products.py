@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pricehouse.functions.codes import extract_ean
 from pricehouse.functions.quantity import normalise_pack_size
 from pricehouse.functions.text import fold_accents, remove_substring, text_before_digit, tidy
+from pricehouse.operators.components import connected_components
 from pricehouse.operators.ids import first_appearance_ids
 from pricehouse.operators.joins import join_null_safe, sized_broadcast
 from pricehouse.operators.quality import quarantine
@@ -162,3 +163,25 @@ def crosswalk_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Crosswalk rows missing either id; empty on a correct build."""
     crosswalk = product_crosswalk(spark, sf_dir)
     return crosswalk.where(F.col("productoId").isNull() | F.col("antiguoId").isNull())
+
+
+def identity_groups(producto: DataFrame) -> DataFrame:
+    """Products that are one item: linked by a shared EAN, or by name, pack size and brand, transitively."""
+    by_ean = producto.where(F.col("codigoEAN").isNotNull()).select(
+        "productoId", F.struct(F.lit("ean").alias("kind"), F.col("codigoEAN").alias("value")).alias("key")
+    )
+    described = F.col("nombre").isNotNull() & F.col("presentacion").isNotNull() & F.col("marcaId").isNotNull()
+    by_description = producto.where(described).select(
+        "productoId",
+        F.struct(
+            F.lit("description").alias("kind"),
+            F.to_json(F.struct("nombre", "presentacion", "marcaId")).alias("value"),
+        ).alias("key"),
+    )
+    groups = connected_components(producto, by_ean.unionByName(by_description), "productoId", "key")
+    return groups.select("productoId", F.col("group").alias("groupId"))
+
+
+def product_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group id (smallest product id of its component) of every canonical product."""
+    return identity_groups(build_products(read_product_feed(spark, sf_dir)).producto)

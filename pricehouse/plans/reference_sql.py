@@ -410,6 +410,23 @@ SELECT * FROM (VALUES
 
 CROSSWALK_AUDIT = _with(PRODUCT_CTES) + "SELECT * FROM crosswalk WHERE productoId IS NULL OR antiguoId IS NULL"
 
+PRODUCT_IDENTITY_GROUPS = (
+    "WITH RECURSIVE "
+    + PRODUCT_CTES.strip()
+    + """,
+member AS (
+  SELECT productoId, 'e' || codigoEAN AS k FROM producto WHERE codigoEAN IS NOT NULL
+  UNION ALL
+  SELECT productoId, 'd' || to_json({'n': nombre, 'p': presentacion, 'm': marcaId}) FROM producto
+  WHERE nombre IS NOT NULL AND presentacion IS NOT NULL AND marcaId IS NOT NULL),
+edge AS (SELECT DISTINCT a.productoId AS src, b.productoId AS dst FROM member a JOIN member b ON a.k = b.k),
+reach(src, dst) AS (
+  SELECT productoId, productoId FROM producto
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edge e ON r.dst = e.src)
+SELECT src AS productoId, min(dst) AS groupId FROM reach GROUP BY src"""
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "build_price_facts": BUILD_PRICE_FACTS,
@@ -466,4 +483,5 @@ BY_QUERY = {
     "late_file_report": LATE_FILE_REPORT,
     "describe_text_columns": DESCRIBE_TEXT_COLUMNS,
     "column_profile": COLUMN_PROFILE,
+    "product_identity_groups": PRODUCT_IDENTITY_GROUPS,
 }

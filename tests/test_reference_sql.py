@@ -64,6 +64,7 @@ QUERIES = {
     "late_file_report": profiles.late_file_report,
     "describe_text_columns": profiles.describe_text_columns,
     "column_profile": profiles.column_profile,
+    "product_identity_groups": products.product_identity_groups,
 }
 
 
