@@ -36,24 +36,38 @@ def normalise_unit(qty: Column, unit: Column) -> Column:
     return F.struct(new_qty.alias("qty"), new_unit.alias("unit"))
 
 
-def python_float_text(x: Column) -> Column:
-    """Render a double as Python's ``repr`` would.
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and apply ``body`` to it (a one-element ``transform``)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def shortest_scientific(x: Column) -> Column:
+    """``d.ddde+XX`` text with the fewest significant digits that reads back to ``x``.
 
-    Spark prints doubles through Java, which switches to ``1.0E7`` notation
-    from 1e7 and below 1e-3; Python keeps plain digits until 1e16 and down to
-    1e-4.  The Java text is split into sign, digits and exponent and
-    re-assembled with Python's thresholds.
+    Java's ``%.Ne`` rounds correctly, so the first precision whose text
+    parses back to the same double is the shortest, closest one, the digits
+    Python's ``repr`` prints.  (Java's own ``Double.toString`` sometimes adds
+    a digit.)  Precisions are tried from the shortest, so common values stop
+    after one or two attempts.
     """
-    s = x.cast("string")
-    pattern = r"^(-?)([0-9])(?:\.([0-9]+))?E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, pattern, 1)
-    digits = F.concat(
-        F.regexp_extract(s, pattern, 2), F.regexp_replace(F.regexp_extract(s, pattern, 3), "0+$", "")
-    )
-    exp = F.regexp_extract(s, pattern, 4).cast("int")
+
+    def search(v: Column) -> Column:
+        out = F.format_string("%.16e", v)
+        for p in range(15, -1, -1):
+            candidate = F.format_string(f"%.{p}e", v)
+            out = F.when(candidate.try_cast("double") == v, candidate).otherwise(out)
+        return F.when(v.isNotNull(), out)
+
+    return _let(x, search)
+
+
+_SCI = r"^(-?)([0-9])(?:\.([0-9]*))?e([+-][0-9]+)$"
+
+
+def _layout(sign: Column, digits: Column, exp: Column) -> Column:
+    """Python's layout of ``sign``, significant ``digits`` and decimal exponent ``exp``."""
     n = F.length(digits)
-    # Plain notation: the decimal point sits after exp + 1 digits.
-    point = exp + 1
+    point = exp + 1  # plain notation: the decimal point sits after exp + 1 digits
     int_part = F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n))).otherwise(
         F.substr(digits, F.lit(1), point)
     )
@@ -64,15 +78,35 @@ def python_float_text(x: Column) -> Column:
         F.concat(F.substring(digits, 1, 1), F.lit("."), F.substr(digits, F.lit(2)))
     )
     exp_text = F.concat(
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0")
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(exp).cast("string"),
     )
     scientific = F.concat(sign, mantissa, F.lit("e"), exp_text)
-    converted = (
+    return (
         F.when((exp >= 0) & (exp < 16), big_plain)
         .when((exp < 0) & (exp >= -4), small_plain)
         .otherwise(scientific)
     )
-    return F.when(s.contains("E"), converted).otherwise(s)
+
+
+def python_float_text(x: Column) -> Column:
+    """Render a finite double as Python's ``repr`` would.
+
+    Plain digits with ``.0`` for whole numbers from 1e-4 up to 1e16,
+    ``1.5e+16`` / ``1e-05`` notation outside that range.
+    """
+
+    def parts(s: Column) -> Column:
+        digits = F.concat(F.regexp_extract(s, _SCI, 2), F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", ""))
+        return F.struct(
+            F.regexp_extract(s, _SCI, 1).alias("sign"),
+            digits.alias("digits"),
+            F.regexp_extract(s, _SCI, 4).cast("int").alias("exp"),
+        )
+
+    split = _let(shortest_scientific(x), parts)
+    return F.when(x.isNotNull(), _let(split, lambda r: _layout(r["sign"], r["digits"], r["exp"])))
 
 
 def format_quantity(qty: Column, unit: Column) -> Column:

@@ -427,6 +427,48 @@ reach(src, dst) AS (
 SELECT src AS productoId, min(dst) AS groupId FROM reach GROUP BY src"""
 )
 
+WAREHOUSE = _with(PRODUCT_CTES, STORE_CTES, WEEK_CTES, _load_ctes("20210104", True))
+
+_PK = (("sucursal", "sucursalId"), ("tipo_sucursal", "tipoSucursalId"), ("localidad", "localidadId"),
+       ("provincia", "provinciaId"), ("comercio_bandera", "comercioBanderaId"), ("marca", "marcaId"),
+       ("producto", "productoId"), ("facts", "precioId"))
+PRIMARY_KEY_AUDIT = WAREHOUSE + "\nUNION ALL\n".join(
+    f"SELECT '{'precios' if t == 'facts' else t}' AS \"table\", CAST({k} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM {t} GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+    for t, k in _PK
+)
+
+_FK = (("sucursal", "comercioBanderaId", "comercio_bandera", "comercioBanderaId"),
+       ("sucursal", "tipoSucursalId", "tipo_sucursal", "tipoSucursalId"),
+       ("sucursal", "localidadId", "localidad", "localidadId"),
+       ("localidad", "provinciaId", "provincia", "provinciaId"),
+       ("producto", "marcaId", "marca", "marcaId"),
+       ("facts", "productoId", "producto", "productoId"),
+       ("facts", "sucursalId", "sucursal", "sucursalId"))
+FOREIGN_KEY_AUDIT = WAREHOUSE + "\nUNION ALL\n".join(
+    f"SELECT '{'precios' if c == 'facts' else c}.{col}' AS link, CAST({col} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {p} WHERE {key} IS NOT NULL) "
+    f"GROUP BY {col}"
+    for c, col, p, key in _FK
+)
+BLOCKED_DIMENSION_CHANGES = WAREHOUSE + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{p}' AS parent, CAST({key} AS BIGINT) AS id FROM {p} "
+    f"WHERE {key} IN (SELECT {col} FROM {c} WHERE {col} IS NOT NULL)"
+    for c, col, p, key in _FK[:6]
+)
+APPEND_FACTS_AND_REJECTS = BUILD_PRICE_FACTS
+
+EXPORT_TABLES_CSV = _with(
+    PRODUCT_CTES, STORE_CTES, WEEK_CTES, _load_ctes("20210104", True, "semanaId = '20210104'")
+) + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS rows FROM {t}"
+    for name, t in (("sucursal_nuevo", "sucursal"), ("sucursal_localidad", "localidad"),
+                    ("sucursal_provincia", "provincia"), ("sucursal_bandera", "comercio_bandera"),
+                    ("sucursal_tipo", "tipo_sucursal"), ("producto", "producto"), ("producto_marca", "marca"),
+                    ("producto_auxiliar", "crosswalk"), ("producto_error", "named WHERE categoria1 IS NOT NULL"),
+                    ("precios_0104", "facts"))
+)
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "build_price_facts": BUILD_PRICE_FACTS,
@@ -484,4 +526,9 @@ BY_QUERY = {
     "describe_text_columns": DESCRIBE_TEXT_COLUMNS,
     "column_profile": COLUMN_PROFILE,
     "product_identity_groups": PRODUCT_IDENTITY_GROUPS,
+    "primary_key_audit": PRIMARY_KEY_AUDIT,
+    "foreign_key_audit": FOREIGN_KEY_AUDIT,
+    "blocked_dimension_changes": BLOCKED_DIMENSION_CHANGES,
+    "append_facts_and_rejects": APPEND_FACTS_AND_REJECTS,
+    "export_tables_csv": EXPORT_TABLES_CSV,
 }

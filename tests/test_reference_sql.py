@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricehouse.plans import prices, products, profiles, reports, stores, warehouse
+from pricehouse.plans import exports, prices, products, profiles, reports, stores, warehouse
 from pricehouse.plans.reference_sql import BY_QUERY
 
 from .compare import assert_same, duck
@@ -65,6 +65,11 @@ QUERIES = {
     "describe_text_columns": profiles.describe_text_columns,
     "column_profile": profiles.column_profile,
     "product_identity_groups": products.product_identity_groups,
+    "primary_key_audit": warehouse.primary_key_audit,
+    "foreign_key_audit": warehouse.foreign_key_audit,
+    "blocked_dimension_changes": warehouse.blocked_dimension_changes,
+    "append_facts_and_rejects": warehouse.append_facts_and_rejects,
+    "export_tables_csv": exports.export_tables_csv,
 }
 
 
