@@ -39,6 +39,11 @@ def assign_ids(
     spark = df.sparkSession
     order = _order_columns(order_by)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() < n:
+        # A narrow input (a few large files) would be computed twice on few
+        # cores: once to sample range bounds, once to shuffle.  Spreading it
+        # first lets both jobs read one wide exchange instead.
+        df = df.repartition(n)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # monotonically_increasing_id = (partition index << 33) + position in the
     # partition's iteration order, which is the sorted order here.

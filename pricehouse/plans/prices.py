@@ -46,6 +46,12 @@ from pricehouse.schema import (
 from pricehouse.session import materialise
 
 
+# Columns of staged rows that the fact/reject split needs.
+NUMBERED_COLUMNS = (
+    "file_name", "sheet", "line_no", "precio", "producto_id", "sucursalId", "semanaId", "initial", "productoId"
+)
+
+
 @dataclass
 class LoadResult:
     facts: DataFrame
@@ -119,7 +125,7 @@ def number_loaded_rows(
     earliest arrival (when ``by_arrival``), then file and sheet.  Within a
     unit rows follow ``line_no`` and then the matched ``productoId``.
     """
-    expanded = stage_rows(weeks, crosswalk, first_week)
+    expanded = stage_rows(weeks, crosswalk, first_week).select(*NUMBERED_COLUMNS, "file_received")
     arrival = F.when(~F.col("initial"), F.col("file_received")) if by_arrival else F.lit(None)
     order = [
         F.when(F.col("initial"), 0).otherwise(1),
@@ -129,7 +135,7 @@ def number_loaded_rows(
         F.col("line_no"),
         F.col("productoId"),
     ]
-    return assign_ids(expanded, "precioId", order, start=start)
+    return assign_ids(expanded, "precioId", order, start=start).drop("file_received")
 
 
 def split_loaded(numbered: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:

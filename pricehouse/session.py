@@ -36,14 +36,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` to the shared checkpoint folder.
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
 
     Used where a plan forks or where a nondeterministic step (range bounds
-    sampling, counters) must be seen identically by every consumer; a reliable
-    checkpoint survives executor loss, unlike a local one.
+    sampling, counters) must be seen identically by every consumer.  The
+    written table lives on the shared checkpoint file system, so it survives
+    executor loss, and Parquet is compact and read back column-pruned.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pricehouse") -> SparkSession:
