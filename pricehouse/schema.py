@@ -1,7 +1,7 @@
 """Names and schemas of the raw inputs and the warehouse tables.
 
 Only this module and the ``plans`` package know the column names of the
-data contract; operators take column names as arguments.
+data model; operators take column names as arguments.
 """
 
 from __future__ import annotations
