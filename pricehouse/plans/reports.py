@@ -20,10 +20,11 @@ from pricehouse.functions.codes import (
     week_from_filename,
 )
 from pricehouse.operators.joins import expand_codes, sized_broadcast
-from pricehouse.plans.prices import crosswalk_of, fact_values, missing, stage_rows, weeks_of
+from pricehouse.plans.prices import crosswalk_of, fact_values, loaded_prices, missing, stage_rows, weeks_of
 from pricehouse.plans.products import build_products, read_product_feed
 from pricehouse.plans.stores import build_stores, read_store_feed
 from pricehouse.schema import BUSIEST_STORE, read_price_rows, read_table
+from pricehouse.session import materialise
 
 
 def average_by_store(facts: DataFrame, store: str | None = BUSIEST_STORE) -> DataFrame:
@@ -213,3 +214,35 @@ def approx_distinct_products_by_store(spark: SparkSession, sf_dir: str, rsd: flo
         F.count("*").alias("facts"), F.approx_count_distinct("productoId", rsd).alias("products")
     )
 
+
+
+def flag_price_outliers(facts: DataFrame, k: float = 5.0) -> DataFrame:
+    """Facts whose price is not positive or lies more than ``k`` robust deviations from its product's weekly median.
+
+    The robust deviation is 1.4826 x the median absolute deviation (the
+    standard deviation for normal data), floored at 1 % of the median so a
+    product with one dominant price does not flag every other price.  Both
+    medians are exact grouped percentiles per (product, week), joined back
+    through tables as small as the catalogue times the calendar.
+    """
+    priced = facts.where(F.col("precio").isNotNull() & F.col("productoId").isNotNull())
+    keys = ["productoId", "semanaId"]
+    medians = priced.groupBy(*keys).agg(F.percentile("precio", 0.5).alias("median_precio"))
+    with_median = priced.join(sized_broadcast(materialise(medians)), keys)
+    spread = with_median.groupBy(*keys).agg(
+        F.percentile(F.abs(F.col("precio") - F.col("median_precio")), 0.5).alias("mad")
+    )
+    scored = with_median.join(sized_broadcast(materialise(spread)), keys)
+    scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(0.01) * F.abs(F.col("median_precio")))
+    reason = (
+        F.when(F.col("precio") <= 0, F.lit("not_positive"))
+        .when(F.abs(F.col("precio") - F.col("median_precio")) > F.lit(k) * scale, F.lit("far_from_median"))
+    )
+    return scored.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "precioId", "productoId", "sucursalId", "semanaId", "precio", "median_precio", "mad", "reason"
+    )
+
+
+def price_outliers_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loaded prices that are not positive or far outside their product's range that week."""
+    return flag_price_outliers(loaded_prices(spark, sf_dir).facts)
