@@ -36,17 +36,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the checkpoint root and read it back.
+    """Eagerly checkpoint ``df`` to the session's shared checkpoint folder.
 
     Used where a plan forks or where a nondeterministic step (range bounds
-    sampling, counters) must be seen identically by every consumer.  The
-    written table lives on the shared checkpoint file system, so it survives
-    executor loss, and Parquet is compact and read back column-pruned.
+    sampling, counters) must be seen identically by every consumer.  A
+    reliable checkpoint lives on the shared file system, so it survives
+    executor loss (a local checkpoint would not).
     """
-    spark = df.sparkSession
-    path = scratch_dir(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pricehouse") -> SparkSession:
