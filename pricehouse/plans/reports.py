@@ -246,3 +246,51 @@ def flag_price_outliers(facts: DataFrame, k: float = 5.0) -> DataFrame:
 def price_outliers_by_product(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loaded prices that are not positive or far outside their product's range that week."""
     return flag_price_outliers(loaded_prices(spark, sf_dir).facts)
+
+
+def chained_price_index(facts: DataFrame, base: float = 100.0) -> DataFrame:
+    """``(sucursalId, semanaId, matched_products, price_index)``: a chained index of each store's prices.
+
+    Each store week is compared with the store's previous priced week over the
+    products priced in both (a matched basket): the step is the geometric mean
+    of the products' mean-price ratios.  Steps are chained from ``base`` at the
+    store's first week; a week with no matched product repeats the last level.
+    Every window runs over per-store weekly rows, at most one per week.
+    """
+    priced = facts.where(
+        (F.col("precio") > 0) & F.col("productoId").isNotNull() & (F.col("sucursalId") != NO_DATA)
+    )
+    weekly = priced.groupBy("productoId", "sucursalId", "semanaId").agg(F.avg("precio").alias("avg_precio"))
+    store_weeks = weekly.select("sucursalId", "semanaId").distinct().withColumn(
+        "store_prev", F.lag("semanaId").over(Window.partitionBy("sucursalId").orderBy("semanaId"))
+    )
+    by_product = Window.partitionBy("productoId", "sucursalId").orderBy("semanaId")
+    steps = weekly.select(
+        "productoId",
+        "sucursalId",
+        "semanaId",
+        F.log(F.col("avg_precio") / F.lag("avg_precio").over(by_product)).alias("log_ratio"),
+        F.lag("semanaId").over(by_product).alias("product_prev"),
+    )
+    matched = steps.join(store_weeks, ["sucursalId", "semanaId"]).where(
+        F.col("product_prev") == F.col("store_prev")
+    )
+    step = matched.groupBy("sucursalId", "semanaId").agg(
+        F.count("*").alias("matched_products"), F.avg("log_ratio").alias("log_step")
+    )
+    chained = store_weeks.join(step, ["sucursalId", "semanaId"], "left").withColumn(
+        "cum", F.sum(F.coalesce(F.col("log_step"), F.lit(0.0))).over(
+            Window.partitionBy("sucursalId").orderBy("semanaId").rowsBetween(Window.unboundedPreceding, 0)
+        )
+    )
+    return chained.select(
+        "sucursalId",
+        "semanaId",
+        F.coalesce(F.col("matched_products"), F.lit(0)).cast("long").alias("matched_products"),
+        (F.lit(base) * F.exp("cum")).alias("price_index"),
+    )
+
+
+def store_price_index_by_week(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Chained price index of every store and week over matched baskets of products."""
+    return chained_price_index(fact_values(spark, sf_dir))
