@@ -221,18 +221,21 @@ def price_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded_prices(spark, sf_dir).facts
 
 
-def fact_values(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+def fact_values(
+    spark: SparkSession, sf_dir: str, store: str | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The build's facts without their ids: which rows become facts does not depend on numbering.
 
     Reports that only aggregate facts use this and skip the range shuffle of
     the numbering.  With ``store``, only that store's facts are produced and
     the store filter reaches the Parquet scan (a repaired or raw store id
-    equals an ordinary id only when the raw id already does).
+    equals an ordinary id only when the raw id already does).  ``keep`` names
+    columns of the staged rows (such as ``file_received``) to carry along.
     """
     weeks = weeks_of(spark, sf_dir)
     if store is not None and store != NO_DATA and "00:00:00" not in store:
         weeks = weeks.where(F.col("sucursal_id") == F.lit(store))
-    facts, _ = split_loaded(stage_rows(weeks, crosswalk_of(spark, sf_dir)))
+    facts, _ = split_loaded(stage_rows(weeks, crosswalk_of(spark, sf_dir)), keep=keep)
     return facts if store is None else facts.where(F.col("sucursalId") == F.lit(store))
 
 

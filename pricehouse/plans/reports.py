@@ -294,3 +294,30 @@ def chained_price_index(facts: DataFrame, base: float = 100.0) -> DataFrame:
 def store_price_index_by_week(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Chained price index of every store and week over matched baskets of products."""
     return chained_price_index(fact_values(spark, sf_dir))
+
+
+def late_file_effect(facts: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """How much each store's weekly mean price moves when late-landing files are counted.
+
+    ``facts`` carries ``file_received``, when the fact's file first landed.  A
+    fact is late when its file landed more than ``late_after_days`` whole days
+    after 00:00 UTC of its week.  One row per (store, week) with facts:
+    counts and means with every fact and with on-time facts only, and the
+    difference of the two means (null when the week has no on-time fact).
+    """
+    priced = facts.where(F.col("precio").isNotNull())
+    week_start = F.unix_date(F.to_date("semanaId", "yyyyMMdd")).cast("long") * 86_400
+    lag_days = F.floor((F.unix_seconds(F.col("file_received")) - week_start) / F.lit(86_400))
+    on_time = lag_days <= late_after_days
+    summary = priced.groupBy("sucursalId", "semanaId").agg(
+        F.count("*").alias("n_all"),
+        F.avg("precio").alias("avg_all"),
+        F.count_if(on_time).alias("n_on_time"),
+        F.avg(F.when(on_time, F.col("precio"))).alias("avg_on_time"),
+    )
+    return summary.withColumn("late_effect", F.col("avg_all") - F.col("avg_on_time"))
+
+
+def late_file_effect_on_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per store and week: mean price with and without files that landed late, and the difference."""
+    return late_file_effect(fact_values(spark, sf_dir, keep=("file_received",)))
