@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
+from pricehouse.llm.staging import stored
 from pricehouse.llm.words import mix, slices, text_bytes, word_hashes
 from pricehouse.operators.components import smallest_linked
 from pricehouse.operators.joins import sized_broadcast
@@ -147,3 +148,10 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = named.groupBy("root").agg(F.min("id").alias("class_id"))
     by_text = named.join(classes, "root").select("key", "class_id")
     return sketched.select("id", "key").join(by_text, "key").select(F.col("id").alias(id_col), "class_id")
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with only the first document, in input order, of each near-duplicate class."""
+    base = stored(docs.select(F.monotonically_increasing_id().alias("__row"), "*"), "documents")
+    later = duplicate_classes(base, "__row", "text", threshold).where("__row <> class_id").select("__row")
+    return base.join(sized_broadcast(materialise(later)), "__row", "left_anti").drop("__row")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.llm import mixing, packing, quality
+from pricehouse.llm import mixing, packing, quality, repeated_lines
 from pricehouse.llm import near_duplicates as near_duplicates_
 
 
@@ -56,3 +56,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document and the near-duplicate class it belongs to."""
     return near_duplicates_.duplicate_classes(table(spark, folder, "documents"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document, or the document itself, already has."""
+    return repeated_lines.drop_repeated_runs(table(spark, folder, "documents").select("doc_id", "text"))
