@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.llm import mixing, packing, quality, repeated_lines
+from pricehouse.llm import article_text, license_rules, mixing, packing, quality, repeated_lines
 from pricehouse.llm import near_duplicates as near_duplicates_
 
 
@@ -61,3 +61,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document, or the document itself, already has."""
     return repeated_lines.drop_repeated_runs(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document mentions."""
+    return license_rules.scan_licenses(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", article_text.extract_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
