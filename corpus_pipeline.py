@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricehouse.llm import mixing, near_duplicates, packing, quality, repeated_lines
 from pricehouse.llm.queries import rank_file, table
 from pricehouse.llm.staging import stored
+from pricehouse.llm.text_columns import word_count
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -23,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def cut_repeated_runs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of long line runs; one that had nothing else goes."""
     cut = repeated_lines.drop_repeated_runs(docs)
-    cut = cut.where((F.col("cut_lines") == 0) | (mixing.word_count("text") > 0)).drop("cut_lines")
+    cut = cut.where((F.col("cut_lines") == 0) | (word_count("text") > 0)).drop("cut_lines")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

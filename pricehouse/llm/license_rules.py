@@ -9,6 +9,7 @@ the labels of the others remain.
 
 from __future__ import annotations
 
+import json
 import re
 from functools import cache, reduce
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricehouse.llm.text_columns import count_runs
+
 #: Phrases whose plain occurrences are always reported, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -85,14 +88,17 @@ SENTENCES = {
     "all-rights-reserved": "all rights reserved",
 }
 ARTICLES = ("a", "an", "for", "of", "the", "to")
-NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+#: Every phrase and every mention holds one of these.
+KEYWORDS = ("licen", "spdx", "gpl", "cc", "creative", "redistribution", "permission", "unencumbered", "reserved")
 STRETCH_WORDS = 60  # longer stretches of licence words are read in pieces
 
 
 class Rule(NamedTuple):
     label: str
     pattern: str  # over words with one space between them
-    keyword: str  # a word every match holds
+    keywords: list[str]  # every match holds one of them
     rank: int  # 0 is the highest
     confidence: float
 
@@ -100,37 +106,46 @@ class Rule(NamedTuple):
 @cache
 def rules() -> tuple[Rule, ...]:
     """Licence sentences, then each family's identifiers, grants, versioned names and plain names."""
-    found = [Rule(label, text, max(text.split(), key=len), 0, 1.0) for label, text in SENTENCES.items()]
+    found = []
+
+    def add(label: str, pattern: str, keywords: list[str], rank: int, confidence: float) -> None:
+        found.append(Rule(label, rf"\b{pattern}\b", keywords, rank, confidence))
+
+    for label, sentence in SENTENCES.items():
+        add(label, sentence, [max(sentence.split(), key=len)], 0, 1.0)
     for line in filter(None, FAMILIES.split("\n")):
         label, names, versions = (part.strip() for part in line.split(";"))
-        name = f"(?:{'|'.join(sorted(names.split('|'), key=len, reverse=True))})"
+        longest_first = sorted(names.split("|"), key=len, reverse=True)
+        keywords = sorted({max(name.split(), key=len) for name in longest_first})
+        name = f"(?:{'|'.join(longest_first)})"
+        grant = f"(?:licensed|released|distributed|available) under (?:terms )?{name}"
         license_ = "(?: public)? licen[sc]e"
-        found.append(Rule(label, f"spdx license identifier {label.replace('-', ' ')}", "spdx", 1, 1.0))
+        add(label, f"spdx license identifier {label.replace('-', ' ')}", ["spdx"], 1, 1.0)
         for version in versions.split():
-            short = re.sub(r"( 0)+$", "", version.replace(".", " "))
-            number = f"v?{short}(?: 0)*"
-            found.append(Rule(f"{label}-{version}", f"(?:licensed|released|distributed|available) under (?:terms )?{name}(?:{license_})?(?: version)? {number}", "under", 2, 0.95))
-            found.append(Rule(f"{label}-{version}", f"{name}(?:{license_})?(?: version)? {number}", short.split()[0], 3, 0.9))
-        found.append(Rule(label, f"(?:licensed|released|distributed|available) under (?:terms )?{name}(?:{license_})?", "under", 4, 0.85))
-        found.append(Rule(label, f"{name}{license_}", "licen", 5, 0.8))
+            number = f"(?:{license_})?(?: version)? v?{re.sub(r'( 0)+$', '', version.replace('.', ' '))}(?: 0)*"
+            add(f"{label}-{version}", grant + number, keywords, 2, 0.95)
+            add(f"{label}-{version}", name + number, keywords, 3, 0.9)
+        add(label, f"{grant}(?:{license_})?", keywords, 4, 0.85)
+        add(label, name + license_, keywords, 5, 0.8)
     return tuple(found)
 
 
 def _vocabulary() -> str:
-    words = set(re.findall(r"[a-z0-9]+", re.sub(r"licen\[sc\]e|v\?\d+|\(\?:", " ", " ".join(r.pattern for r in rules()))))
+    words = set(re.findall(r"[a-z0-9]+", re.sub(r"licen\[sc\]e|v\?\d+|\(\?:|\\b", " ", " ".join(r.pattern for r in rules()))))
     return "|".join(sorted(words | {"license", "licence"}, reverse=True)) + r"|v?\d{1,3}"
 
 
 def _detections(stretch: Column) -> Column:
     """All rules' intervals on a stretch of words: ``(start, end, rank, label, confidence)``."""
-    def interval(rule: Rule) -> Column:
-        pattern = F.lit(rf"\b{rule.pattern}\b")
-        start = F.regexp_instr(stretch, pattern)
-        fields = (start.alias("start"), (start + F.length(F.regexp_substr(stretch, pattern))).alias("end"), F.lit(rule.rank).alias("rank"),
-                  F.lit(rule.label).alias("label"), F.lit(rule.confidence).alias("confidence"))
-        return F.when(stretch.contains(rule.keyword) & stretch.rlike(rf"\b{rule.pattern}\b"), F.struct(*fields))
+    table = F.from_json(F.lit(json.dumps([r._asdict() for r in rules()])), "array<struct<label:string,pattern:string,keywords:array<string>,rank:int,confidence:double>>")
+    due = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(stretch, k)))
 
-    return F.filter(F.array(*map(interval, rules())), lambda d: d.isNotNull())
+    def interval(rule: Column) -> Column:
+        start = F.regexp_instr(stretch, rule["pattern"])
+        length = F.length(F.regexp_substr(stretch, rule["pattern"]))
+        return F.struct(start.alias("start"), (start + length).alias("end"), rule["rank"].alias("rank"), rule["label"].alias("label"), rule["confidence"].alias("confidence"))
+
+    return F.filter(F.transform(due, interval), lambda d: d["start"] > 0)
 
 
 def _outer(found: Column) -> Column:
@@ -151,12 +166,15 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``score``, the highest confidence of a mention, 0 if none.  A null text is
     empty.  The rules report one interval per stretch of licence words.
     """
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    # Every word has its own space on either side, so neighbouring phrases share none.
-    plain = F.trim(F.regexp_replace(F.translate(F.coalesce(F.col(text_col), F.lit("")), upper, lower), NOT_WORD, "  "))
     columns = [c for c in docs.columns if c != "licenses"]
-    read = docs.select(*columns, F.concat(F.lit(" "), plain, F.lit(" ")).alias("__words"))
-    words = F.col("__words")
+    # Lower case also changes letters outside A-Z, but into letters that no phrase or rule has.
+    lowered = docs.select(*columns, F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("__text"))
+    # Every word has its own space on either side, so neighbouring phrases share none.
+    plain = F.trim(F.regexp_replace("__text", f"{NOT_WORD}+", "  "))
+    relevant = reduce(Column.__or__, (F.col("__text").contains(k) for k in KEYWORDS))
+    read = lowered.select(*columns, count_runs("__text", WORD, NOT_WORD).alias("__n"),
+                          F.when(relevant, F.concat(F.lit(" "), plain, F.lit(" "))).alias("__words"))
+    words = F.col("__words")  # null for texts without any keyword
 
     def spaced(phrase: str) -> str:
         return "".join(f" {w} " for w in phrase.split())
@@ -178,19 +196,18 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     any_base = reduce(Column.__or__, (words.contains(spaced(p)) for p in PHRASES))
     base = F.filter(F.array(*(F.when(words.contains(spaced(p)), F.lit(label)) for p, label in PHRASES.items())), lambda x: x.isNotNull())
 
-    keywords = r" (?:licen[sc]\w*|spdx|unlicense|redistribution|permission|unencumbered|reserved|available|released|distributed|[al]?gpl(?:v\d)?|cc0?|creative) "
     without_articles = reduce(lambda w, a: F.replace(w, F.lit(f" {a} "), F.lit("")), ARTICLES, words)
     stretches = F.regexp_extract_all(without_articles, F.lit(rf"(?: (?:{_vocabulary()}) ){{2,{STRETCH_WORDS}}}"), F.lit(0))
-    stretches = F.array_distinct(F.filter(stretches, lambda s: s.rlike(keywords)))
+    stretches = F.array_distinct(F.filter(stretches, lambda s: reduce(Column.__or__, (s.contains(k) for k in KEYWORDS))))
     # One transform per step, so that each step's result is worked out once and then named.
     stretches = F.transform(stretches, lambda s: F.trim(F.replace(s, F.lit("  "), F.lit(" "))))
     mentions = F.flatten(F.transform(F.transform(stretches, _detections), _outer))
     nothing = F.array().cast("array<struct<start:int,end:int,rank:int,label:string,confidence:double>>")
     read = read.select(
-        *columns, F.when(words == "  ", 0).otherwise(words_in(words)).cast("long").alias("__n"),
+        *columns, "__n",
         F.when(any_base, reduce(Column.__add__, map(places, PHRASES))).otherwise(0).cast("long").alias("__places"),
         F.when(any_base, F.least(*map(first, PHRASES))).alias("__first"), F.when(any_base, F.greatest(*map(last, PHRASES))).alias("__last"),
-        base.alias("__base"), F.when(words.rlike(keywords), mentions).otherwise(nothing).alias("__mentions"))
+        base.alias("__base"), F.when(words.isNotNull(), mentions).otherwise(nothing).alias("__mentions"))
     labels = F.array_sort(F.array_union("__base", F.col("__mentions.label")))
     score = F.greatest(F.when(F.col("__places") > 0, 0.8).otherwise(0.0), F.coalesce(F.array_max("__mentions.confidence"), F.lit(0.0)))
     return read.select(*columns, F.struct(

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricehouse.llm.text_columns import word_count
 from pricehouse.operators.joins import sized_broadcast
 from pricehouse.session import materialise
 
@@ -22,11 +23,6 @@ SHARE = 1.5
 MOST_REPEATS = 2.0
 
 
-def word_count(text: Column | str) -> Column:
-    """Runs of characters other than space, tab and line breaks; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST_REPEATS
 ) -> DataFrame:

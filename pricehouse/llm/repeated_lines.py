@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from pricehouse.llm.mixing import word_count
 from pricehouse.llm.staging import stored
+from pricehouse.llm.text_columns import word_count
 from pricehouse.operators.ids import assign_ids
 from pricehouse.operators.joins import sized_broadcast
 
