@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricehouse.llm import article_text, license_rules, mixing, packing, quality, repeated_lines
+from pricehouse.llm import (
+    article_text,
+    hamming_search,
+    language_model,
+    license_rules,
+    mixing,
+    packing,
+    quality,
+    repeated_lines,
+    vector_search,
+)
 from pricehouse.llm import near_duplicates as near_duplicates_
 
 
@@ -72,3 +82,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = table(spark, folder, "pages").select("page_id", "url", article_text.extract_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products."""
+    return vector_search.search_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the 10 others whose component signs differ least."""
+    codes = table(spark, folder, "embeddings").select("vec_id", hamming_search.sign_code("embedding").alias("code"))
+    return hamming_search.search_codes(codes, F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of the ids."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_remainder("doc_id", 7) == 2
+    trie = language_model.train(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), language_model.text_scores("text", trie).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(trie.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
