@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricehouse.functions.text import split_space
+from pricehouse.functions.text import parse_number, split_space
 
 # Unit conversions: (unit as written, factor, normalised unit).  Case-sensitive.
 UNIT_RULES = (("kg", 1000.0, "gr"), ("lt", 1000.0, "ml"), ("cc", 1.0, "ml"))
@@ -22,7 +22,7 @@ def parse_quantity(c: Column) -> Column:
     ``qty`` is null when the first token is not a finite number.
     """
     tokens = split_space(c)
-    qty = F.get(tokens, 0).try_cast("double")
+    qty = parse_number(F.get(tokens, 0))
     qty = F.when(~F.isnan(qty) & (F.abs(qty) != F.lit(float("inf"))), qty)
     return F.struct(qty.alias("qty"), F.get(tokens, 1).alias("unit"))
 

@@ -58,7 +58,7 @@ _LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ø", "o"), ("þ", "th"
 
 def fold_accents(c: Column) -> Column:
     """Lower-case and transliterate Latin letters to ASCII (``Peñón`` -> ``penon``)."""
-    out = F.translate(F.lower(c), _ACCENTED, _ASCII)
+    out = F.translate(F.regexp_replace(F.lower(c), r"\p{M}", ""), _ACCENTED, _ASCII)
     for letter, ascii_text in _LIGATURES:
         out = F.replace(out, F.lit(letter), F.lit(ascii_text))
     return out
@@ -67,3 +67,9 @@ def fold_accents(c: Column) -> Column:
 def remove_substring(c: Column, other: Column) -> Column:
     """Delete every literal occurrence of ``other`` from ``c``; an empty ``other`` changes nothing."""
     return F.replace(c, other, F.lit(""))
+
+
+def parse_number(c: Column) -> Column:
+    """A decimal number, ``nan`` or ``inf`` as double; null for other text, also for ``5d`` and ``0x1p3``, which a cast accepts."""
+    number = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|nan|inf(inity)?)\s*$"
+    return F.when(c.rlike(number), c.try_cast("double"))

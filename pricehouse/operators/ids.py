@@ -4,20 +4,21 @@ A global ``row_number()`` window runs in one task.  Instead the rows are
 range-partitioned on the order key (equal keys land in one partition and
 partitions follow key order), sorted within each partition, and numbered as
 ``offset of the partition + position inside it``.  Only one row per
-partition, the partition's row count, reaches the driver.
+partition, its row count, is gathered and broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricehouse.session import materialise
 
 _PID = "__pid"
 _POS = "__pos"
+_BEFORE = "__before"
 
 
 def _order_columns(order_by: Sequence[str | Column]) -> list[Column]:
@@ -39,11 +40,6 @@ def assign_ids(
     spark = df.sparkSession
     order = _order_columns(order_by)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if df.rdd.getNumPartitions() < n:
-        # A narrow input (a few large files) would be computed twice on few
-        # cores: once to sample range bounds, once to shuffle.  Spreading it
-        # first lets both jobs read one wide exchange instead.
-        df = df.repartition(n)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # monotonically_increasing_id = (partition index << 33) + position in the
     # partition's iteration order, which is the sorted order here.
@@ -54,17 +50,11 @@ def assign_ids(
     )
     # Range bounds are sampled, so fix the partitioning once for both uses.
     staged = materialise(staged)
-    counts = staged.groupBy(_PID).count().collect()  # one row per partition
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r[_PID]):
-        offsets[row[_PID]] = running
-        running += row["count"]
-    if not offsets:
-        return staged.drop(_PID, _POS).withColumn(id_col, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
-    ids = F.lit(int(start)).cast("long") + offset_map[F.col(_PID)] + F.col(_POS)
-    return staged.withColumn(id_col, ids).drop(_PID, _POS)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = staged.groupBy(_PID).count().select(_PID, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(_BEFORE))
+    ids = (F.lit(int(start)) + F.col(_BEFORE) + F.col(_POS)).cast("long")
+    numbered = staged.join(F.broadcast(offsets), _PID)  # one row per partition
+    return numbered.select(*(c for c in df.columns if c != id_col), ids.alias(id_col))
 
 
 def continue_ids(df: DataFrame, id_col: str, order_by: Sequence[str | Column], last: int) -> DataFrame:

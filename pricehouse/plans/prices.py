@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehouse.functions.codes import NO_DATA, mask_date_like, repair_product_code, week_of_row
+from pricehouse.functions.text import parse_number
 from pricehouse.operators.ids import assign_ids
 from pricehouse.operators.joins import expand_codes, sized_broadcast
 from pricehouse.operators.quality import split_rejects
@@ -86,7 +87,7 @@ def price_as_double(precio: Column, file_name: Column, line_no: Column) -> Colum
     A CASE (not ``coalesce``) keeps the error in its own branch, so filters
     on the result that the optimizer pushes down never evaluate it.
     """
-    parsed = precio.try_cast("double")
+    parsed = parse_number(precio)
     error = F.raise_error(
         F.concat(F.lit("non-numeric price '"), precio, F.lit("' in "), file_name, F.lit(" line "),
                  line_no.cast("string"))
