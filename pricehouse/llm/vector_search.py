@@ -17,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType
 
-from pricehouse.llm.blocks import as_lists, first_k, in_blocks, matrix
+from pricehouse.llm.blocks import in_blocks, matrix
 from pricehouse.session import materialise
 
 SAMPLE_ROWS = 20_000
@@ -31,7 +31,7 @@ COPY_RATIO = 1.06  # ... of the nearest centroid's distance
 READ_RATIO = 1.3
 READ_LISTS = 48
 READ_LEAST = 16  # lists read even when one centroid is much nearer than the others
-_FOUND = ArrayType(StructType([StructField("query_id", LongType()), StructField("vec_id", LongType()), StructField("score", DoubleType())]))
+_FOUND = "array<struct<query_id: long, near: array<struct<minus_score: double, vec_id: long>>>>"
 
 
 @dataclass
@@ -104,11 +104,22 @@ def usable(rows: DataFrame) -> DataFrame:
     return good.where(F.size("embedding") == (sizes["size"] if sizes else 0))
 
 
+def found_lists(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Array:
+    """Per block, each query's id with its neighbours; entries at an infinite distance are left out."""
+    near = [minus < np.inf for _, _, minus in blocks]
+    pairs = [pa.array(np.concatenate([x[n] for x, n in zip(column, near)])) for column in ([b[2] for b in blocks], [b[1] for b in blocks])]
+    ends = np.cumsum(np.concatenate([[0], *(n.sum(1) for n in near)])).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(pairs, ["minus_score", "vec_id"]))
+    queries = pa.StructArray.from_arrays([pa.array(np.concatenate([b[0] for b in blocks])), lists], ["query_id", "near"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(b[0]) for b in blocks)]).astype(np.int32)), queries)
+
+
 def search_vectors(rows: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for each query about its ``k`` largest inner products with other rows.
 
     Scores are exact, in double precision.  Rows that ``usable`` leaves out take
-    no part; ties go to the smaller ``vec_id``.
+    no part; ties go to the smaller ``vec_id``.  Repeated rows count once; an id with
+    several vectors can be found by each of them.
     """
     good = materialise(usable(rows))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
@@ -132,14 +143,17 @@ def search_vectors(rows: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         out = []
         for i, v, qi, q in zip(ids, vectors, query_ids, wanted):
             i, qi = i.values.to_numpy(), qi.values.to_numpy()
-            scores = matrix(q).astype(float) @ matrix(v).astype(float).T
-            scores[qi[:, None] == i] = -np.inf
-            order = np.lexsort((np.broadcast_to(i, scores.shape), -scores))[:, :k]
-            best = np.take_along_axis(scores, order, 1)
-            found = best > -np.inf
-            out.append((np.broadcast_to(qi[:, None], best.shape)[found], i[order][found], best[found]))
-        return as_lists(out, ["query_id", "vec_id", "score"])
-
-    found = blocks.join(queries, "list").select(F.explode(compare("ids", "vectors", "query_ids", "queries")).alias("f")).select("f.*")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return first_k(found, k, F.desc("score")).select("query_id", "rank", "vec_id", "score")
+            by_id = np.argsort(i)
+            i, v = i[by_id], matrix(v)[by_id].astype(float)
+            # Unlike a matrix product, this gives equal vectors equal scores to the last bit, so ties stay ties.
+            minus = -np.einsum("qd,vd->qv", matrix(q).astype(float), v)
+            minus[qi[:, None] == i] = np.inf
+            order = np.argsort(minus, 1, kind="stable")[:, :k]
+            out.append((qi, i[order], np.take_along_axis(minus, order, 1)))
+        return found_lists(out)
+
+    found = blocks.join(queries, "list").select(F.inline(compare("ids", "vectors", "query_ids", "queries")))
+    # A query has one row per block it was compared with, of at most k neighbours.
+    nearest = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k)
+    ranked = found.groupBy("query_id").agg(nearest.alias("near")).select("query_id", F.posexplode("near").alias("place", "n"))
+    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "n.vec_id", (-F.col("n.minus_score")).alias("score"))

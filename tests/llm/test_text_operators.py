@@ -146,6 +146,15 @@ def test_vector_search_recall(spark):
     assert np.mean(hits) >= 0.9 and set(found) == set(range(0, 900, 20))
 
 
+def test_copies_of_a_vector_rank_by_id(spark):
+    from pyspark.sql import functions as F
+
+    copies = [(i, [0.1, 0.7, 0.3]) for i in range(300)] + [(i, [0.01, 0.02, 0.0]) for i in range(300, 320)]
+    found = vector_search.search_vectors(spark.createDataFrame(copies, "vec_id long, embedding array<float>"), F.col("vec_id") == 2, 5).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 0), (2, 1), (3, 3), (4, 4), (5, 5)]
+    assert len({r.score for r in found}) == 1
+
+
 def test_code_search_is_exact(spark):
     rows, df = vectors(spark)
     from pyspark.sql import functions as F
