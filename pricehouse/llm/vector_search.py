@@ -65,7 +65,10 @@ class CentroidGraph:
         own = (vectors**2).sum(1)[:, None]
         while True:
             reach = np.sort(np.concatenate([beam, self.neighbours[beam[:, :16]].reshape(len(vectors), -1)], 1), 1)
-            distance = square[reach] - 2 * np.einsum("nkd,nd->nk", self.centroids[reach], vectors) + own
+            met = np.zeros(len(self.centroids), bool)
+            met[reach] = True  # one product for all centroids that any of the vectors has met
+            products = vectors @ self.centroids[met].T
+            distance = square[reach] - 2 * np.take_along_axis(products, (np.cumsum(met) - 1)[reach], 1) + own
             distance[:, 1:][reach[:, 1:] == reach[:, :-1]] = np.inf
             best = np.argsort(distance, 1, kind="stable")[:, :width]
             found = np.take_along_axis(reach, best, 1)
@@ -154,6 +157,8 @@ def search_vectors(rows: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
     found = blocks.join(queries, "list").select(F.inline(compare("ids", "vectors", "query_ids", "queries")))
     # A query has one row per block it was compared with, of at most k neighbours.
-    nearest = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k)
-    ranked = found.groupBy("query_id").agg(nearest.alias("near")).select("query_id", F.posexplode("near").alias("place", "n"))
+    merged = found.groupBy("query_id").agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
+    # A vector found in several lists is there several times in a row.
+    nearest = F.slice(F.filter("near", lambda n, i: (i == 0) | (n != F.get("near", i - 1))), 1, k)
+    ranked = merged.select("query_id", F.posexplode(nearest).alias("place", "n"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "n.vec_id", (-F.col("n.minus_score")).alias("score"))
