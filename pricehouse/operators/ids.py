@@ -31,16 +31,21 @@ def assign_ids(
     order_by: Sequence[str | Column],
     start: int = 1,
     partitions: int | None = None,
+    explode: str | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order (nulls first).
 
     ``order_by`` should be a total order; rows that tie get consecutive ids
-    in an unspecified order.
+    in an unspecified order.  ``explode`` names an array column to turn into
+    one row per element (one null row if it has none) after the ordering, so
+    that the rows made from one input row are numbered together.
     """
     spark = df.sparkSession
     order = _order_columns(order_by)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if explode:
+        ranged = ranged.withColumn(explode, F.explode_outer(explode))
     # monotonically_increasing_id = (partition index << 33) + position in the
     # partition's iteration order, which is the sorted order here.
     staged = ranged.select(

@@ -65,7 +65,7 @@ def join_many_to_one(df: DataFrame, dim: DataFrame, on: Sequence[str], how: str
     return join_null_safe(df, dim, on, how)
 
 
-def expand_codes(
+def match_codes(
     df: DataFrame,
     code_col: str,
     lookup: DataFrame,
@@ -74,20 +74,18 @@ def expand_codes(
     out_col: str,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Attach ``out_col`` = every distinct ``lookup_value`` whose ``lookup_key`` equals ``code_col``.
+    """Attach ``out_col``: the sorted distinct ``lookup_value`` whose ``lookup_key`` equals ``code_col``, or null.
 
-    A code with several matches yields one row per match; no match yields
-    one row with null.  The distinct pairs are materialised and broadcast
-    only when small enough.
+    The matches are materialised, one row per code, and broadcast only when
+    few enough.  ``explode_outer`` turns them into one row per match.
     """
-    pairs = (
-        lookup.select(F.col(lookup_key).alias("__code"), F.col(lookup_value).alias(out_col))
-        .where(F.col("__code").isNotNull())
-        .distinct()
+    matches = (
+        lookup.where(F.col(lookup_key).isNotNull())
+        .groupBy(F.col(lookup_key).alias("__code"))
+        .agg(F.sort_array(F.collect_set(lookup_value)).alias(out_col))
     )
-    pairs = sized_broadcast(materialise(pairs), broadcast_max_rows)
-    joined = df.join(pairs, df[code_col] == pairs["__code"], "left")
-    return joined.drop("__code")
+    matches = sized_broadcast(materialise(matches), broadcast_max_rows)
+    return df.join(matches, df[code_col] == matches["__code"], "left").drop("__code")
 
 
 def remove_rows(df: DataFrame, bad: DataFrame, key: Sequence[str]) -> DataFrame:

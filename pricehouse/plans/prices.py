@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pricehouse.functions.codes import NO_DATA, mask_date_like, repair_product_code, week_of_row
 from pricehouse.functions.text import parse_number
 from pricehouse.operators.ids import assign_ids
-from pricehouse.operators.joins import expand_codes, sized_broadcast
+from pricehouse.operators.joins import match_codes, sized_broadcast
 from pricehouse.operators.quality import split_rejects
 from pricehouse.plans.products import build_products, read_product_feed
 from pricehouse.schema import (
@@ -95,9 +95,10 @@ def price_as_double(precio: Column, file_name: Column, line_no: Column) -> Colum
     return F.when(missing(precio), F.lit(None).cast("double")).when(parsed.isNull(), error).otherwise(parsed)
 
 
-def stage_rows(weeks: DataFrame, crosswalk: DataFrame, first_week: str | None = FIRST_WEEK) -> DataFrame:
-    """Steps 1-3 over week-tagged earliest-delivery lines: drop, repair, expand.
+def match_lines(weeks: DataFrame, crosswalk: DataFrame, first_week: str | None = FIRST_WEEK) -> DataFrame:
+    """Steps 1-3 over week-tagged earliest-delivery lines: drop, repair, look up.
 
+    Still one row per line, with its matches as the array ``productoId``;
     ``initial`` marks rows of ``first_week``, which keep their raw keys.
     """
     kept = weeks.na.drop("any", subset=["producto_id", "sucursal_id"])
@@ -109,7 +110,13 @@ def stage_rows(weeks: DataFrame, crosswalk: DataFrame, first_week: str | None =
         "sucursalId",
         F.when(F.col("initial"), F.col("sucursal_id")).otherwise(mask_date_like(F.col("sucursal_id"))),
     )
-    return expand_codes(staged, "code", crosswalk, "antiguoId", "productoId", "productoId")
+    return match_codes(staged, "code", crosswalk, "antiguoId", "productoId", "productoId")
+
+
+def stage_rows(weeks: DataFrame, crosswalk: DataFrame, first_week: str | None = FIRST_WEEK) -> DataFrame:
+    """``match_lines`` with one row per match, or one with no product."""
+    lines = match_lines(weeks, crosswalk, first_week)
+    return lines.withColumn("productoId", F.explode_outer("productoId"))
 
 
 def number_loaded_rows(
@@ -124,9 +131,10 @@ def number_loaded_rows(
     ``first_week`` units (if any) come first, ordered by file and sheet, and
     keep their raw keys.  Other units follow, ordered by their file's
     earliest arrival (when ``by_arrival``), then file and sheet.  Within a
-    unit rows follow ``line_no`` and then the matched ``productoId``.
+    unit rows follow ``line_no``; each line's matches follow each other by
+    ``productoId``, also when the file repeats the line.
     """
-    expanded = stage_rows(weeks, crosswalk, first_week).select(*NUMBERED_COLUMNS, "file_received")
+    lines = match_lines(weeks, crosswalk, first_week).select(*NUMBERED_COLUMNS, "file_received")
     arrival = F.when(~F.col("initial"), F.col("file_received")) if by_arrival else F.lit(None)
     order = [
         F.when(F.col("initial"), 0).otherwise(1),
@@ -134,9 +142,8 @@ def number_loaded_rows(
         F.col("file_name"),
         F.col("sheet"),
         F.col("line_no"),
-        F.col("productoId"),
     ]
-    return assign_ids(expanded, "precioId", order, start=start).drop("file_received")
+    return assign_ids(lines, "precioId", order, start=start, explode="productoId").drop("file_received")
 
 
 def split_loaded(numbered: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:

@@ -116,7 +116,7 @@ def _load_ctes(first_week: str | None, by_arrival: bool, where: str = "TRUE", st
 kept AS (SELECT *, {initial} AS initial FROM weeks
          WHERE producto_id IS NOT NULL AND sucursal_id IS NOT NULL AND {where}),
 keyed AS (
-  SELECT *, CASE WHEN initial THEN producto_id ELSE {_repair('producto_id')} END AS code,
+  SELECT *, row_number() OVER () AS line, CASE WHEN initial THEN producto_id ELSE {_repair('producto_id')} END AS code,
          CASE WHEN initial THEN sucursal_id WHEN sucursal_id LIKE '%00:00:00%' THEN 'Sin dato' ELSE sucursal_id END AS sucursalId
   FROM kept),
 xw AS (SELECT DISTINCT antiguoId, productoId FROM crosswalk),
@@ -124,7 +124,7 @@ expanded AS (SELECT k.*, x.productoId FROM keyed k LEFT JOIN xw x ON k.code = x.
 numbered AS (
   SELECT *, {start - 1} + row_number() OVER (
     ORDER BY CASE WHEN initial THEN 0 ELSE 1 END, {arrival} NULLS FIRST, file_name NULLS FIRST,
-             sheet NULLS FIRST, line_no NULLS FIRST, productoId NULLS FIRST) AS precioId
+             sheet NULLS FIRST, line_no NULLS FIRST, line, productoId NULLS FIRST) AS precioId
   FROM expanded),
 facts AS (
   SELECT precioId, CAST(NULLIF(precio, '') AS DOUBLE) AS precio, productoId, sucursalId, semanaId

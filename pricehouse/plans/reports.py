@@ -19,7 +19,7 @@ from pricehouse.functions.codes import (
     repair_product_code,
     week_from_filename,
 )
-from pricehouse.operators.joins import expand_codes, sized_broadcast
+from pricehouse.operators.joins import match_codes, sized_broadcast
 from pricehouse.plans.prices import crosswalk_of, fact_values, loaded_prices, missing, stage_rows, weeks_of
 from pricehouse.plans.products import build_products, read_product_feed
 from pricehouse.plans.stores import build_stores, read_store_feed
@@ -59,7 +59,8 @@ def weekly_rule_rows(weeks: DataFrame, crosswalk: DataFrame, store: str | None =
     )
     if store is not None:
         kept = kept.where(F.col("sucursalId") == F.lit(store))
-    expanded = expand_codes(kept, "code", crosswalk, "antiguoId", "productoId", "productoId")
+    matched = match_codes(kept, "code", crosswalk, "antiguoId", "productoId", "productoId")
+    expanded = matched.withColumn("productoId", F.explode_outer("productoId"))
     return expanded.where(~missing(F.col("precio")) & F.col("productoId").isNotNull()).select(
         F.col("precio").cast("double").alias("precio"), "productoId", "sucursalId"
     )
