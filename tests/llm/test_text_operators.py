@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricehouse.llm import article_text, hamming_search, language_model, license_rules, mixing, near_duplicates, packing, quality, repeated_lines, vector_search
@@ -50,6 +51,20 @@ def test_near_duplicates_are_classed_by_shingle_similarity(spark):
     assert near_duplicates.duplicate_classes(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_of_one_original_are_one_class_however_many(spark):
+    base = prose(300).split()
+    texts = [" ".join(base)]
+    for _ in range(100):
+        copy = list(base)
+        for at in DRAW.choice(300, 5, replace=False):
+            copy[at] = prose(1)
+        texts.append(" ".join(copy))
+    shingles = list(near_duplicates._shingles_of(pa.array(texts)))
+    alike = [near_duplicates.aligned_similarity(shingles[0], s) >= near_duplicates.THRESHOLD for s in shingles]
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(documents(spark, texts)).collect()}
+    assert sum(alike) > 90 and all(got[i] == 0 for i, a in enumerate(alike) if a)
+
+
 def test_mix_meets_targets_and_never_exceeds_two_copies(spark):
     docs = documents(spark, ["a b"] * 300, "p").union(documents(spark, ["a b c"] * 300, "q")).union(documents(spark, [None, "x"], None))
     rows = [(r.source, r.mix) for r in mixing.repetitions(docs).collect()]
