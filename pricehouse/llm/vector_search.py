@@ -1,8 +1,8 @@
 """Approximate nearest vectors by inner product, with balanced posting lists.
 
 Vectors get one more component that makes them equally long, after which the largest
-inner product is the smallest distance.  Centroids come from a bounded
-sample by k-means with a penalty on full clusters.  Every vector is listed
+inner product is the smallest distance.  Centroids come from a
+sample that grows with their number, by k-means with a penalty on full clusters.  Every vector is listed
 under its nearest centroid, and under others nearly as near, so neighbours across a
 boundary meet.  Centroids are found by walking a graph of their neighbours.  A
 query reads the lists whose centroids are within a ratio of the nearest one's distance.
@@ -11,6 +11,7 @@ Long lists are stored and compared in blocks, so none is cut short.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,18 +23,30 @@ from pyspark.sql.types import ArrayType, IntegerType
 from pricehouse.llm.blocks import in_blocks, matrix
 from pricehouse.session import materialise
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 20_000  # at least
+SAMPLE_PER_LIST = 32
 LIST_ROWS = 256  # vectors per centroid aimed at, up to MOST_LISTS centroids
 MOST_LISTS = 4096
 BLOCK_ROWS = 2048
 COPIES = 3  # lists that hold a vector, at most
 COPY_RATIO = 1.06  # ... of the nearest centroid's distance
 READ_RATIO = 1.3
-READ_LISTS = 48
+READ_LISTS = 48  # at most, or READ_SHARE of all lists if that is more
+READ_SHARE = 0.05
+WALK_LISTS = 64  # a search for more centroids compares all of them, as a walk would meet most
 READ_LEAST = 16  # lists read even when one centroid is much nearer than the others
 _FOUND = "array<struct<query_id: long, near: array<struct<minus_score: double, vec_id: long>>>>"
 
 
+def sample_rows(lists: int) -> int:
+    return max(SAMPLE_ROWS, SAMPLE_PER_LIST * lists)
+
+
+def lists_read(lists: int) -> int:
+    """The most lists that a query reads: a fixed share of many, so that recall doesn't fall as tables grow."""
+    return max(READ_LISTS, math.ceil(READ_SHARE * lists))
+
+
 @dataclass
 class CentroidGraph:
     centroids: np.ndarray
@@ -45,13 +58,21 @@ class CentroidGraph:
         centroids = sample[draw.choice(len(sample), min(lists, len(sample)), replace=False)]
         load = np.ones(len(centroids))
         for _ in range(rounds):
-            distance = ((centroids**2).sum(1) - 2 * sample @ centroids.T) + (sample**2).sum(1)[:, None]
-            nearest = (distance * load**0.2).argmin(1)  # a full cluster takes fewer of its edge
+            square, nearest = (centroids**2).sum(1), np.empty(len(sample), np.int64)
+            turned = -2 * centroids.T
+            weight = (load**0.2).astype(np.float32)  # a full cluster takes fewer of its edge
+            for at in range(0, len(sample), 256):
+                part = sample[at : at + 256]
+                distance = part @ turned
+                distance += square
+                distance += (part**2).sum(1)[:, None]
+                distance *= weight
+                nearest[at : at + 256] = distance.argmin(1)
             sizes = np.bincount(nearest, minlength=len(centroids))
             load = np.maximum(sizes, 1) / max(1, sizes.mean())
             sums = np.zeros_like(centroids)
             np.add.at(sums, nearest, sample)
-            centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
+            centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids).astype(np.float32)
         apart = (centroids**2).sum(1) - 2 * centroids @ centroids.T
         near = np.argsort(apart, 1)[:, : 1 + 16]
         far = draw.integers(0, len(centroids), (len(centroids), 8))  # long links, so that no region is cut off
@@ -60,6 +81,10 @@ class CentroidGraph:
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """About the ``width`` nearest centroids of each vector, nearest first, and their distances."""
         width = min(width, len(self.centroids))
+        if width > WALK_LISTS:
+            distance = (self.centroids**2).sum(1) - 2 * vectors @ self.centroids.T + (vectors**2).sum(1)[:, None]
+            best = np.argsort(distance, 1, kind="stable")[:, :width]
+            return best, np.sqrt(np.maximum(np.take_along_axis(distance, best, 1), 0))
         spread = np.linspace(0, len(self.centroids) - 1, width).astype(int)
         beam, square = np.tile(spread, (len(vectors), 1)), (self.centroids**2).sum(1)
         own = (vectors**2).sum(1)[:, None]
@@ -127,17 +152,18 @@ def search_vectors(rows: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     good = materialise(usable(rows))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
     count, longest = good.agg(F.count("*"), F.max(norm)).first()
-    sample = good.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    lists = min(MOST_LISTS, max(1, count // LIST_ROWS))
+    sample = good.orderBy(F.xxhash64("vec_id")).limit(sample_rows(lists)).select("embedding").toPandas()["embedding"]
     if not count:
         return good.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    graph = CentroidGraph.fit(extended(np.stack(sample.to_list()), longest), min(MOST_LISTS, max(1, count // LIST_ROWS)))
+    graph = CentroidGraph.fit(extended(np.stack(sample.to_list()), longest), lists)
 
     listed = good.withColumn("list", F.explode(_lists("embedding", graph, longest, COPY_RATIO, 1, COPIES)))
     sizes = listed.groupBy("list").agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias("parts"))
     blocks = in_blocks(listed.join(F.broadcast(sizes), "list"), ["list"], F.col("parts"), "vec_id", "embedding", ("ids", "vectors"))
     # A query's length doesn't change its ranking, so it is scaled to the centroids'.
     scaled = F.transform("embedding", lambda x: (x * (F.lit(longest) / norm)).cast("float"))
-    queries = good.where(is_query).withColumn("list", F.explode(_lists(scaled, graph, None, READ_RATIO, READ_LEAST, READ_LISTS)))
+    queries = good.where(is_query).withColumn("list", F.explode(_lists(scaled, graph, None, READ_RATIO, READ_LEAST, lists_read(lists))))
     sizes = queries.groupBy("list").agg((F.floor(F.count("*") / BLOCK_ROWS) + 1).alias("parts"))
     queries = in_blocks(queries.join(F.broadcast(sizes), "list"), ["list"], F.col("parts"), "vec_id", "embedding", ("query_ids", "queries")).drop("part")
 

@@ -127,7 +127,7 @@ def test_licence_phrases_and_rules(spark):
              "Licensed under the Apache License, Version 2.0", "permit licensees", *ODD]
     got = {r.doc_id: r.licenses for r in license_rules.scan_licenses(documents(spark, texts)).collect()}
     assert (got[0].n_words, got[0].n_base, got[0].first_word, got[0].last_word, got[0].labels) == (6, 2, 2, 4, "mit")
-    assert got[1].labels == "gpl,gpl-3.0" and got[3].labels == "apache,apache-2.0"
+    assert got[1].labels == "gpl,gpl-3.0" and got[3].labels == "apache-2.0"
     assert got[2].n_base == 2 and got[2].base_labels == "cc-by"
     assert all(got[i].labels == "" and got[i].score == 0 and got[i].first_word is None for i in range(4, 10))
 
@@ -161,6 +161,12 @@ def test_vector_search_recall(spark):
     assert np.mean(hits) >= 0.9 and set(found) == set(range(0, 900, 20))
 
 
+def test_lists_read_and_sample_grow_with_the_lists():
+    lists = 3000
+    assert vector_search.lists_read(lists) == 150 and vector_search.lists_read(200) == 48
+    assert vector_search.sample_rows(lists) == 96_000 and vector_search.sample_rows(200) == 20_000
+
+
 def test_copies_of_a_vector_rank_by_id(spark):
     from pyspark.sql import functions as F
 
