@@ -90,8 +90,6 @@ SENTENCES = {
 ARTICLES = ("a", "an", "for", "of", "the", "to")
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
-#: Every phrase and every mention holds one of these.
-KEYWORDS = ("licen", "spdx", "gpl", "cc", "creative", "redistribution", "permission", "unencumbered", "reserved")
 STRETCH_WORDS = 60  # longer stretches of licence words are read in pieces
 
 
@@ -99,6 +97,7 @@ class Rule(NamedTuple):
     label: str
     pattern: str  # over words with one space between them
     keywords: list[str]  # every match holds one of them
+    signs: list[str]  # ... and one of these, which many rules share
     rank: int  # 0 is the highest
     confidence: float
 
@@ -108,8 +107,8 @@ def rules() -> tuple[Rule, ...]:
     """Licence sentences, then each family's identifiers, grants, versioned names and plain names."""
     found = []
 
-    def add(label: str, pattern: str, keywords: list[str], rank: int, confidence: float) -> None:
-        found.append(Rule(label, rf"\b{pattern}\b", keywords, rank, confidence))
+    def add(label: str, pattern: str, keywords: list[str], rank: int, confidence: float, sign: str | None = None) -> None:
+        found.append(Rule(label, rf"\b{pattern}\b", keywords, [sign] if sign else keywords, rank, confidence))
 
     for label, sentence in SENTENCES.items():
         add(label, sentence, [max(sentence.split(), key=len)], 0, 1.0)
@@ -123,13 +122,20 @@ def rules() -> tuple[Rule, ...]:
         add(label, f"spdx license identifier {label.replace('-', ' ')}", ["spdx"], 1, 1.0)
         for version in versions.split():
             number = f"(?:{license_})?(?: version)? v?{re.sub(r'( 0)+$', '', version.replace('.', ' '))}(?: 0)*"
-            add(f"{label}-{version}", grant + number, keywords, 2, 0.95)
+            add(f"{label}-{version}", grant + number, keywords, 2, 0.95, "under")
             add(f"{label}-{version}", name + number, keywords, 3, 0.9)
-        add(label, f"{grant}(?:{license_})?", keywords, 4, 0.85)
-        add(label, name + license_, keywords, 5, 0.8)
+        add(label, f"{grant}(?:{license_})?", keywords, 4, 0.85, "under")
+        add(label, name + license_, keywords, 5, 0.8, "licen")
     return tuple(found)
 
 
+@cache
+def prefilter() -> tuple[str, ...]:
+    """Every phrase and every rule's match holds one of these."""
+    signs = {"licen", "cc"}.union(*(rule.signs for rule in rules()))
+    return tuple(sorted(s for s in signs if not any(o in s for o in signs - {s})))
+
+
 def _vocabulary() -> str:
     words = set(re.findall(r"[a-z0-9]+", re.sub(r"licen\[sc\]e|v\?\d+|\(\?:|\\b", " ", " ".join(r.pattern for r in rules()))))
     return "|".join(sorted(words | {"license", "licence"}, reverse=True)) + r"|v?\d{1,3}"
@@ -171,7 +177,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     lowered = docs.select(*columns, F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("__text"))
     # Every word has its own space on either side, so neighbouring phrases share none.
     plain = F.trim(F.regexp_replace("__text", f"{NOT_WORD}+", "  "))
-    relevant = reduce(Column.__or__, (F.col("__text").contains(k) for k in KEYWORDS))
+    relevant = reduce(Column.__or__, (F.col("__text").contains(k) for k in prefilter()))
     read = lowered.select(*columns, count_runs("__text", WORD, NOT_WORD).alias("__n"),
                           F.when(relevant, F.concat(F.lit(" "), plain, F.lit(" "))).alias("__words"))
     words = F.col("__words")  # null for texts without any keyword
@@ -198,7 +204,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     without_articles = reduce(lambda w, a: F.replace(w, F.lit(f" {a} "), F.lit("")), ARTICLES, words)
     stretches = F.regexp_extract_all(without_articles, F.lit(rf"(?: (?:{_vocabulary()}) ){{2,{STRETCH_WORDS}}}"), F.lit(0))
-    stretches = F.array_distinct(F.filter(stretches, lambda s: reduce(Column.__or__, (s.contains(k) for k in KEYWORDS))))
+    stretches = F.array_distinct(F.filter(stretches, lambda s: reduce(Column.__or__, (s.contains(k) for k in prefilter()))))
     # One transform per step, so that each step's result is worked out once and then named.
     stretches = F.transform(stretches, lambda s: F.trim(F.replace(s, F.lit("  "), F.lit(" "))))
     mentions = F.flatten(F.transform(F.transform(stretches, _detections), _outer))

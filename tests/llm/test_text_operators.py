@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,25 @@ def test_licence_phrases_and_rules(spark):
     assert all(got[i].labels == "" and got[i].score == 0 and got[i].first_word is None for i in range(4, 10))
 
 
+def test_licences_named_without_the_word_licence(spark):
+    texts = {"Released under MPL 2.0": "mpl-2.0", "distributed under Apache 2.0": "apache-2.0", "available under BSD 3-Clause": "bsd-3-clause", "see Eclipse Public 2.0": "epl-2.0"}
+    got = {r.doc_id: set(r.licenses.labels.split(",")) for r in license_rules.scan_licenses(documents(spark, list(texts))).collect()}
+    assert all(label in got[i] for i, label in enumerate(texts.values()))
+
+
+def test_every_licence_rule_passes_the_prefilter():
+    names = [line.split(";") for line in license_rules.FAMILIES.split("\n") if line]
+    examples = [*license_rules.SENTENCES.values(), *license_rules.PHRASES]
+    for label, all_names, versions in names:
+        examples.append(f"spdx license identifier {label.replace('-', ' ')}")
+        for name in all_names.strip().split("|"):
+            examples += [f"released under {name}", f"{name} license", f"{name} licence"]
+            examples += [f"{name} {version.replace('.', ' ')}" for version in versions.split()]
+    rules = license_rules.rules()
+    assert all(any(re.search(r.pattern, e) for e in examples) for r in rules if r.rank != 2)
+    assert [e for e in examples if not any(k in e for k in license_rules.prefilter())] == []
+
+
 def test_article_text_leaves_page_furniture_out():
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class='sidebar'>side words here</div><article><h1>A &amp; B</h1><p>first<br>line <b>bold</b>"
             "<p>second<form>your name</form></article><section id=comments><p>nice post</section><script>'<p>no'</script><footer>me</footer>")
