@@ -31,7 +31,6 @@ from pricehouse.llm.staging import stored
 from pricehouse.llm.words import slices, text_bytes, word_hashes
 
 END = np.uint64(0)  # the hash of the end of a text, which also stands before its first word
-LEAST_PAIRS = 2  # pairs seen less often are left to the smoothing
 DISCOUNT = 0.75
 STEP = 1 / 32  # of the base-ten logarithm, between two of the 256 levels of a probability
 BATCH_BYTES = 8 << 20
@@ -184,7 +183,7 @@ def _session_files(df: DataFrame, key: str) -> tuple[str, ...]:
 
 
 def train(texts: DataFrame) -> Trie:
-    """The model of the column ``text``; null is an empty text.  Every word counts, and every pair seen twice."""
+    """The model of the column ``text``; null is an empty text.  Every word and every pair counts."""
     words = stored(_counted(texts, "word", lambda c: (_tokens(c)[0] ^ np.uint64(1 << 63)).view(np.int64)), "words")
     tokens = words.agg(F.sum("n")).first()[0] or 0
     vocabulary = Trie(_session_files(words, "word"), (), tokens)
@@ -194,8 +193,7 @@ def train(texts: DataFrame) -> Trie:
         ids = vocabulary.open().ids(hashes)
         return np.append(ids[-1:], ids[:-1]) << 32 | ids  # the last token is an end, like any text's before the first
 
-    found = _counted(texts, "pair", pairs).where(F.col("n") >= LEAST_PAIRS)
-    return Trie(vocabulary.word_files, _session_files(found, "pair"), tokens)
+    return Trie(vocabulary.word_files, _session_files(_counted(texts, "pair", pairs), "pair"), tokens)
 
 
 def text_scores(text: Column | str, trie: Trie) -> Column:

@@ -117,6 +117,13 @@ def test_language_model_gives_exact_word_scores_and_prefers_seen_pairs(spark):
     assert got[0].score > got[1].score
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    trie = language_model.train(documents(spark, ["a b c d", "d c a b x"]))
+    scored = documents(spark, ["c d", "d b"]).select("doc_id", language_model.text_scores("text", trie).alias("s"))
+    got = {r.doc_id: r.s for r in scored.collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score) and got[0].score > got[1].score + 0.3
+
+
 def test_elias_fano_round_trip():
     for values in ([0], [0, 0, 5, 5, 1000], np.cumsum(DRAW.integers(0, 90, 5000)), np.repeat([3, 10**6], 700)):
         values = np.array(values)
