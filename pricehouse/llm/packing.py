@@ -37,13 +37,16 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_id long"
 
 
-def byte_bpe(ranks: bytes) -> Callable[[str], np.ndarray]:
-    """An encoder of text into its ids and ``END_ID``, from a rank file (one base64 token and its id per line)."""
+def byte_bpe(ranks: bytes, added: dict[str, int]) -> Callable[[str], np.ndarray]:
+    """An encoder of text into its ids and ``END_ID``, from a rank file (one base64 token and its id per line).
+
+    ``added`` has the tokens outside the ranks; text is split at them before anything is merged.
+    """
     import tiktoken
 
     merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encode = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=merges, special_tokens={}).encode_ordinary
-    return lambda text: np.frombuffer(array("I", [*encode(text), END_ID]), np.uint32)
+    encoding = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=merges, special_tokens=added)
+    return lambda text: np.frombuffer(array("I", [*encoding.encode(text, allowed_special="all"), END_ID]), np.uint32)
 
 
 @dataclass(order=True)
@@ -122,11 +125,11 @@ def step_groups(windows: list[tuple[int, list[Span]]], step_tokens: int) -> list
 
 
 def pack_documents(
-    docs: DataFrame, ranks: bytes, contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = STEP_TOKENS
+    docs: DataFrame, ranks: bytes, added: dict[str, int], contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = STEP_TOKENS
 ) -> DataFrame:
     """One row per piece: where it comes from in its document and where it lies in its sequence.
 
-    ``ranks`` is the content of a byte-level BPE rank file (``byte_bpe``).  Each document's ids end with ``END_ID``; a null text
+    ``ranks`` is the content of a byte-level BPE rank file, ``added`` its vocabulary's added tokens (``byte_bpe``).  Each document's ids end with ``END_ID``; a null text
     has only that one.  Columns: ``doc_id`` as given, ``start`` and ``length``
     in the document's ids, ``ids`` (little-endian unsigned 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset``, ``context`` (the sequence's
@@ -148,7 +151,7 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", *(x.split()[0] for x in SCHEMA.split(", "))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks)
+        encode = byte_bpe(ranks, added)
         sequence = step = TaskContext.get().partitionId() << 33
         left: list[Span] = []
         row, key = 0, None

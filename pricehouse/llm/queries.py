@@ -7,6 +7,7 @@ The tables are Parquet: ``documents`` (doc_id, text, lang, source, n_chars),
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,12 @@ def rank_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def added_tokens(folder: str | None = None) -> dict[str, int]:
+    """The added tokens and their ids, from the tokenizer file beside the rank file."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def id_remainder(column: str, divisor: int):
     """CRC-32 of the id's text modulo ``divisor``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
@@ -59,7 +66,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    packed = packing.pack_documents(table(spark, folder, "documents"), rank_file())
+    packed = packing.pack_documents(table(spark, folder, "documents"), rank_file(), added_tokens())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_id")
 
 
