@@ -125,9 +125,9 @@ def extended(vectors: np.ndarray, longest: float | None) -> np.ndarray:
 
 
 def usable(rows: DataFrame) -> DataFrame:
-    """``(vec_id, embedding)`` of finite, non-zero vectors of the most frequent length (the shorter, if two are)."""
+    """Distinct ``(vec_id, embedding)`` of finite, non-zero vectors of the most frequent length (the shorter, if two are)."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding")
+    good = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).select("vec_id", "embedding").distinct()
     sizes = good.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     return good.where(F.size("embedding") == (sizes["size"] if sizes else 0))
 

@@ -188,6 +188,15 @@ def test_vector_search_recall(spark):
     assert np.mean(hits) >= 0.9 and set(found) == set(range(0, 900, 20))
 
 
+def test_repeated_vector_rows_take_no_neighbours_place(spark):
+    from pyspark.sql import functions as F
+
+    matrix = DRAW.normal(size=(60, 16)).astype(np.float32).astype(float)
+    rows = [(i, v.tolist()) for i, v in enumerate(matrix)] * 3
+    found = vector_search.search_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, 20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i in np.argsort(-(matrix @ matrix[0])) if i != 0][:20]
+
+
 def test_lists_read_and_sample_grow_with_the_lists():
     lists = 3000
     assert vector_search.lists_read(lists) == 150 and vector_search.lists_read(200) == 48
