@@ -133,10 +133,14 @@ def classify(tree, features: tuple) -> int:
 
 
 def _place(tag: str, attributes: str, place: int) -> int:
-    """Where the text inside a container lies, given where the container lies."""
+    """Where the text inside a container lies, given where the container lies: 1 in an article, -1 in page furniture, -2 in an article's own.
+
+    A whole page can lie in a form or in a container named like furniture, so an article in there
+    counts again.  Inside an article's furniture it doesn't: comments are often marked up as articles.
+    """
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
-    if place < 0 or tag in FURNITURE_TAGS or names and _FURNITURE.search(names):
-        return -1
+    if place == -2 or tag in FURNITURE_TAGS or names and _FURNITURE.search(names):
+        return -2 if place in (1, -2) else -1
     if tag == "header":
         return place if place > 0 else -1
     return 1 if tag in ("article", "main") else place
@@ -156,7 +160,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
         words = unescape("".join(parts)).split()
         parts.clear()
         if words:
-            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), place))
+            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), max(place, -1)))
         return 0
 
     for found in _MARKUP.finditer(html):

@@ -159,6 +159,12 @@ def test_every_licence_rule_passes_the_prefilter():
     assert [e for e in examples if not any(k in e for k in license_rules.prefilter())] == []
 
 
+def test_article_inside_a_form_or_a_named_container_is_text():
+    body = "<article><h1>A title</h1><p>first line of the text<div class=comments><article>nice post</article></div></article>"
+    for page in (f"<form id=page><nav><a href=/>Home</a></nav>{body}</form>", f"<div class='right-sidebar'>{body}</div>", f"<form><main>{body}</main></form>"):
+        assert article_text.main_text(page) == "A title\n\nfirst line of the text"
+
+
 def test_article_text_leaves_page_furniture_out():
     page = ("<title>t</title><nav><a href=/>Home</a></nav><div class='sidebar'>side words here</div><article><h1>A &amp; B</h1><p>first<br>line <b>bold</b>"
             "<p>second<form>your name</form></article><section id=comments><p>nice post</section><script>'<p>no'</script><footer>me</footer>")
