@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from pricehouse.llm import (
     article_text,
+    byte_pairs,
+    fill_in_middle,
     hamming_search,
     language_model,
     license_rules,
+    merkle,
     mixing,
     packing,
     quality,
@@ -43,6 +46,12 @@ def added_tokens(folder: str | None = None) -> dict[str, int]:
         return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
+def tokenizer_file(folder: str | None = None) -> bytes:
+    """The byte-level BPE tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
+        return file.read()
+
+
 def id_remainder(column: str, divisor: int):
     """CRC-32 of the id's text modulo ``divisor``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % divisor
@@ -109,3 +118,41 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     trie = language_model.train(docs.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), language_model.text_scores("text", trie).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(trie.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The number and a digest of every document's token ids, and a digest of the text they decode to."""
+    file = tokenizer_file()
+    encoded = table(spark, folder, "documents").select("doc_id", byte_pairs.encode_text("text", file).alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_pairs.decode_ids("ids", file))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut at line ends for fill-in-the-middle training, and digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore_text(F.col("fim.output"), F.col("fim.form"))
+    return made.select(
+        "doc_id", F.col("fim.units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place under the dataset's root digest, checked with the text of every third document changed."""
+    docs = table(spark, folder, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(id_remainder("doc_id", 3) == 0, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    head = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"),
+        merkle.row_digest([*head, F.col("text")]).alias("leaf"), merkle.row_digest([*head, altered]).alias("claimed"),
+    )
+    return merkle.verify(leaves).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"), "verified"
+    )
