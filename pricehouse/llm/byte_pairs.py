@@ -17,7 +17,10 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -45,6 +48,57 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """Results of a function of short texts, kept up to a number of them."""
+
+    def __init__(self, function: Callable[[str], list[int]]):
+        self.function = function
+
+    def __missing__(self, text: str) -> tuple[int, ...]:
+        found = tuple(self.function(text))
+        if len(text) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[text] = found
+        return found
+
+
+class Borders(dict):
+    """For pairs of tokens, whether merging their bytes leaves the border between them.
+
+    ``made`` has each token's place in the order of merges (0 for single bytes),
+    ``parts`` the two tokens it is merged from, and ``joined`` the place of each
+    pair's merge.  Pairs are worked out when first asked for.
+    """
+
+    def __init__(self, made: dict[int, int], parts: dict[int, tuple[int, int]], joined: dict[tuple[int, int], int]):
+        self.made, self.parts, self.joined = made, parts, joined
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        known = self[pair] = self.kept(*pair)
+        return known
+
+    def kept(self, left: int, right: int) -> bool:
+        """Undo the merges next to the border, the latest first.
+
+        The two tokens then at the border stood side by side until the merge just
+        undone; if their own merge comes earlier, it would have joined them.  Of
+        equal merges the left one comes first.
+        """
+        made, until = self.made, len(self.joined) + 1
+        while True:
+            if self.joined.get((left, right), until) < until:
+                return False
+            if not made[left] and not made[right]:
+                return True
+            if made[left] > made[right]:
+                until, left = made[left], self.parts[left][1]
+            else:
+                until, right = made[right] + 1, self.parts[right][0]
+
+
 class BytePairs:
     """Encoder and decoder for the content of a tokenizer file with a byte-level BPE model."""
 
@@ -63,23 +117,23 @@ class BytePairs:
         self.shorter = {n: next((by_text[text[:k]] for k in range(len(text) - 1, 0, -1) if text[:k] in by_text), -1) for n, text in self.token.items()}
 
         # The order of merges: single bytes 0, the first merge 1.
-        self.made = dict.fromkeys(ids.values(), 0)
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.joined: dict[tuple[int, int], int] = {}
+        made = dict.fromkeys(ids.values(), 0)
+        parts: dict[int, tuple[int, int]] = {}
+        joined: dict[tuple[int, int], int] = {}
         for order, merge in enumerate(merges, 1):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             whole, pair = ids[left + right], (ids[left], ids[right])
-            self.joined[pair] = order
-            if whole not in self.parts:
-                self.made[whole], self.parts[whole] = order, pair
+            joined[pair] = order
+            if whole not in parts:
+                made[whole], parts[whole] = order, pair
 
-        # Read from the end of a piece, the longest match that ends at a place is the longest token that starts there.
         self.matches = ahocorasick.Automaton()
         for n, text in self.token.items():
-            self.matches.add_word(text[::-1], n)
+            self.matches.add_word(text, n)
         self.matches.make_automaton()
-        self.borders: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, array] = {}
+        self.most = max(self.length.values())
+        self.borders = Borders(made, parts, joined)
+        self.pieces = Remembered(self.encode_piece)
 
         size = max([*self.token, *self.added.values()]) + 1
         raw = [b""] * size
@@ -90,76 +144,41 @@ class BytePairs:
         self.offsets = np.cumsum([0, *map(len, raw)])
         self.bytes = np.frombuffer(b"".join(raw), np.uint8)
 
-    def apart(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two neighbouring tokens leaves the border between them.
+    def longest(self, text: str, at: int) -> int:
+        """The longest token that starts at a place."""
+        return next(self.matches.iter_long(text[at : at + self.most]))[1]
 
-        The merges next to the border are undone, the latest first.  The two
-        tokens then at the border stood side by side until the merge just undone;
-        if their own merge comes earlier, it would have joined them.  Of equal
-        merges the left one comes first.
-        """
-        made, until = self.made, len(self.joined) + 1
-        while True:
-            if self.joined.get((left, right), until) < until:
-                return False
-            if not made[left] and not made[right]:
-                return True
-            if made[left] > made[right]:
-                until, left = made[left], self.parts[left][1]
-            else:
-                until, right = made[right] + 1, self.parts[right][0]
-
-    def compatible(self, left: int, right: int) -> bool:
-        """``apart`` from the table of pairs met so far."""
-        known = self.borders.get((left, right))
-        if known is None:
-            if len(self.borders) >= REMEMBERED:
-                self.borders.clear()
-            known = self.borders[left, right] = self.apart(left, right)
-        return known
-
-    def encode_piece(self, piece: str) -> array:
+    def encode_piece(self, piece: str) -> list[int]:
         text = piece.encode("utf-8", "replace").decode("latin-1")
         end = len(text)
-        longest = array("i", [-1]) * (end + 1)
-        for last, token in self.matches.iter(text[::-1]):
-            start = end - 1 - last
-            if longest[start] < 0:  # the longest match of a place comes first
-                longest[start] = token
-        reachable = bytearray(b"\1") * (end + 1)
-        laid, at, token = array("i"), 0, longest[0]
+        length, shorter, borders = self.length, self.shorter, self.borders
+        # One pass finds the longest tokens laid end to end; further places are looked up when a shorter token leads there.
+        longest = {last + 1 - length[token]: token for last, token in self.matches.iter_long(text)}
+        laid: list[int] = []
+        dead: set[int] = set()
+        at, before, token = 0, -1, longest[0]
         while at < end:
-            while token >= 0 and not (
-                reachable[at + self.length[token]] and (not laid or self.compatible(laid[-1], token))
-            ):
-                token = self.shorter[token]
+            while token >= 0 and (at + length[token] in dead or before >= 0 and not borders[before, token]):
+                token = shorter[token]
             if token >= 0:
                 laid.append(token)
-                at += self.length[token]
-                token = longest[at]
+                at, before = at + length[token], token
+                if at < end:
+                    token = longest[at] if at in longest else self.longest(text, at)
             else:
-                reachable[at] = 0
+                dead.add(at)
                 token = laid.pop()
-                at -= self.length[token]
+                at, before = at - length[token], laid[-1] if laid else -1
         return laid
 
     def encode(self, text: str) -> array:
         """The ids of a text; added tokens in it get their own ids."""
-        ids, pieces = array("i"), self.pieces
+        ids = array("i")
         for part in self.split_added.split(text) if self.split_added else [text]:
             if part in self.added:
                 ids.append(self.added[part])
-                continue
-            for match in PIECES.finditer(part):
-                piece = match[0]
-                found = pieces.get(piece)
-                if found is None:
-                    found = self.encode_piece(piece)
-                    if len(piece) <= SHORT:
-                        if len(pieces) >= REMEMBERED:
-                            pieces.clear()
-                        pieces[piece] = found
-                ids += found
+            else:
+                ids.extend(chain.from_iterable(map(self.pieces.__getitem__, map(itemgetter(0), PIECES.finditer(part)))))
         return ids
 
     def decode(self, ids: np.ndarray) -> str:
