@@ -143,7 +143,7 @@ def number_loaded_rows(
         F.col("sheet"),
         F.col("line_no"),
     ]
-    return assign_ids(lines, "precioId", order, start=start, explode="productoId").drop("file_received")
+    return assign_ids(lines, "precioId", order, start=start, explode="productoId")
 
 
 def split_loaded(numbered: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:

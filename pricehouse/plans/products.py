@@ -20,15 +20,17 @@ partition-independent numbering of ``operators.ids``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehouse.functions.codes import extract_ean
 from pricehouse.functions.quantity import normalise_pack_size
 from pricehouse.functions.text import fold_accents, remove_substring, text_before_digit, tidy
 from pricehouse.operators.components import connected_components
-from pricehouse.operators.ids import first_appearance_ids
+from pricehouse.operators.ids import assign_ids, first_appearance_ids
 from pricehouse.operators.joins import join_null_safe, sized_broadcast
 from pricehouse.operators.quality import quarantine
 from pricehouse.schema import FLAGGED_PRODUCT, ORDER_COL, read_in_order, table_path
@@ -115,6 +117,36 @@ def build_products(raw: DataFrame) -> ProductTables:
     )
 
 
+def extend_dimension(stored: DataFrame, rows: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+    """The ``keys`` tuples of ``rows`` that ``stored`` lacks (nulls equal), numbered on from its highest id by first row."""
+    firsts = rows.groupBy(*keys).agg(F.min(ORDER_COL).alias(ORDER_COL))
+    known = join_null_safe(firsts, stored.select(id_col, *keys), keys)
+    last = stored.agg(F.max(id_col)).first()[0] or 0
+    return materialise(assign_ids(known.where(F.col(id_col).isNull()), id_col, [ORDER_COL], start=last + 1).select(id_col, *keys))
+
+
+def new_products(stored: ProductTables, raw: DataFrame) -> ProductTables:
+    """What a newer catalogue adds to the stored product tables; stored rows and ids stay as they are.
+
+    A brand or product that is stored already keeps its id.  New ones follow
+    the highest id, in the order of their first kept row.  The same catalogue
+    again adds nothing.
+    """
+    cleaned = materialise(clean_rows(raw))
+    marca = extend_dimension(stored.marca, cleaned, ["marca"], "marcaId")
+    with_brand = materialise(cleaned.join(sized_broadcast(materialise(stored.marca.unionByName(marca))), "marca"))
+    producto = extend_dimension(stored.producto, with_brand, list(PRODUCT_KEY), "productoId")
+    products = stored.producto.unionByName(producto)
+    crosswalk = join_null_safe(with_brand.select(*PRODUCT_KEY, F.col("id").alias("antiguoId")), products, list(PRODUCT_KEY))
+    crosswalk = crosswalk.select("productoId", "antiguoId").join(stored.producto_auxiliar, ["productoId", "antiguoId"], "left_anti")
+    errors = flag_categorised(tidy_names(raw))
+    return ProductTables(producto, marca, crosswalk, errors.join(stored.producto_error, _same_row(errors, stored.producto_error), "left_anti"))
+
+
+def _same_row(some: DataFrame, others: DataFrame) -> Column:
+    return reduce(and_, [some[c].eqNullSafe(others[c]) for c in some.columns])
+
+
 def read_product_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_in_order(spark, table_path(sf_dir, "product_feed"))
 
