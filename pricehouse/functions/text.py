@@ -7,6 +7,9 @@ Python on the executors.
 
 from __future__ import annotations
 
+import string
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,17 +51,21 @@ def text_before_digit(c: Column) -> Column:
     return F.regexp_extract(c, r"^(\P{Nd}*)", 1)
 
 
-# Latin letters with diacritics and their ASCII base letters, for folding
-# lower-cased brand names to ASCII.  Lower case only: callers lower-case first.
-_ACCENTED = "àáâãäåāăąçćĉċčďđèéêëēĕėęěĝğġģĥħìíîïĩīĭįıĵķĺļľŀłñńņňòóôõöōŏőřŕŗśŝşšţťŧùúûüũūŭůűųŵýÿŷźżžð"
-_ASCII = "aaaaaaaaacccccddeeeeeeeeegggghhiiiiiiiiijklllllnnnnoooooooorrrsssstttuuuuuuuuuuwyyyzzzd"
+def _letters_with_marks() -> dict[str, str]:
+    """Lower-case Latin letters that Unicode writes as an ASCII letter and marks, with that letter."""
+    parts = {chr(n): unicodedata.normalize("NFD", chr(n)) for n in [*range(0xE0, 0x250), *range(0x1E00, 0x1F00)]}
+    return {c: p[0] for c, p in parts.items() if len(p) > 1 and p[0] in string.ascii_lowercase}
+
+
+# Letters with a stroke or of their own have no such form.
+_FOLDED = _letters_with_marks() | dict(zip("đħıłŧð", "dhiltd"))
 # Letters that fold to two ASCII letters.
 _LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ø", "o"), ("þ", "th"))
 
 
 def fold_accents(c: Column) -> Column:
     """Lower-case and transliterate Latin letters to ASCII (``Peñón`` -> ``penon``)."""
-    out = F.translate(F.regexp_replace(F.lower(c), r"\p{M}", ""), _ACCENTED, _ASCII)
+    out = F.translate(F.regexp_replace(F.lower(c), r"\p{M}", ""), "".join(_FOLDED), "".join(_FOLDED.values()))
     for letter, ascii_text in _LIGATURES:
         out = F.replace(out, F.lit(letter), F.lit(ascii_text))
     return out
@@ -70,6 +77,5 @@ def remove_substring(c: Column, other: Column) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """A decimal number, ``nan`` or ``inf`` as double; null for other text, also for ``5d`` and ``0x1p3``, which a cast accepts."""
-    number = r"(?i)^\s*[+-]?(\d+\.?\d*(e[+-]?\d+)?|\.\d+(e[+-]?\d+)?|nan|inf(inity)?)\s*$"
-    return F.when(c.rlike(number), c.try_cast("double"))
+    """A decimal number as double; null for other text, also for ``nan``, ``inf``, ``5d`` and ``0x1p3``, which a cast accepts."""
+    return F.when(c.rlike(r"(?i)^\s*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?\s*$"), c.try_cast("double"))

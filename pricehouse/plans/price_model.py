@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricehouse.functions.codes import mask_date_like, repair_product_code
 from pricehouse.operators.joins import sized_broadcast
-from pricehouse.plans.prices import missing, weeks_of
+from pricehouse.plans.prices import price_as_double, weeks_of
 from pricehouse.plans.profiles import week_modes
 from pricehouse.session import materialise
 
@@ -55,7 +55,7 @@ def keyed_rows(weeks: DataFrame) -> DataFrame:
         "semanaId",
         repair_product_code(F.col("producto_id")).alias("__product"),
         mask_date_like(F.col("sucursal_id")).alias("__store"),
-        F.when(~missing(F.col("precio")), F.col("precio").cast("double")).alias("p"),
+        price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no")).alias("p"),
     )
 
 

@@ -203,27 +203,6 @@ def combine_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def load_week(spark: SparkSession, sf_dir: str, week: str = "20210111", last: int = 0) -> DataFrame:
-    """Weekly incremental load of one week: facts with ids from ``last + 1``."""
-    return _load_one_week(spark, sf_dir, week, last).facts
-
-
-def load_week_rejects(spark: SparkSession, sf_dir: str, week: str = "20210111", last: int = 0) -> DataFrame:
-    """Quarantined rows of the weekly load of one week."""
-    return _load_one_week(spark, sf_dir, week, last).rejects
-
-
-def _load_one_week(spark: SparkSession, sf_dir: str, week: str, last: int) -> LoadResult:
-    weeks = weeks_of(spark, sf_dir).where(F.col("semanaId") == week)
-    return load_rows(weeks, crosswalk_of(spark, sf_dir), first_week=None, by_arrival=False, start=last + 1)
-
-
-def load_first_week(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Initial load of the first week: raw keys, no quarantine, ids 1..n."""
-    weeks = weeks_of(spark, sf_dir).where(F.col("semanaId") == FIRST_WEEK)
-    return load_rows(weeks, crosswalk_of(spark, sf_dir), first_week=FIRST_WEEK).facts
-
-
 def price_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Facts of the whole warehouse build, computed without writing the warehouse."""
     return loaded_prices(spark, sf_dir).facts

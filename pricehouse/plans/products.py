@@ -154,11 +154,6 @@ def read_product_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- queries over the product catalogue ------------------------------------
 
 
-def build_product_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Canonical products of the catalogue (the four tables are written by ``plans.warehouse``)."""
-    return build_products(read_product_feed(spark, sf_dir)).producto
-
-
 def brand_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Brand dimension with first-appearance ids."""
     return build_products(read_product_feed(spark, sf_dir)).marca

@@ -32,7 +32,7 @@ from pricehouse.operators.profile import (
     table_shape,
 )
 from pricehouse.operators.quality import quarantine
-from pricehouse.plans.prices import first_deliveries, missing, weeks_of
+from pricehouse.plans.prices import first_deliveries, missing, price_as_double, weeks_of
 from pricehouse.schema import PRICE_FIELDS, read_price_rows, read_table
 from pricehouse.session import materialise, scratch_dir
 
@@ -110,7 +110,7 @@ def null_percentage_by_week(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def priced_rows(weeks: DataFrame) -> DataFrame:
     """Week-tagged lines with a price, ``p`` the price as a double."""
-    return weeks.where(~missing(F.col("precio"))).withColumn("p", F.col("precio").cast("double"))
+    return weeks.where(~missing(F.col("precio"))).withColumn("p", price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no")))
 
 
 def week_modes(weeks: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def impute_week_mode(weeks: DataFrame) -> DataFrame:
         "sheet",
         "line_no",
         "semanaId",
-        F.when(gap, F.col("mode_precio")).otherwise(F.col("precio").cast("double")).alias("precio_filled"),
+        F.when(gap, F.col("mode_precio")).otherwise(price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no"))).alias("precio_filled"),
         gap.alias("imputed"),
     )
 
@@ -192,7 +192,7 @@ def impute_by_product(weeks: DataFrame) -> DataFrame:
     joined = keyed.join(product_modes, ["semanaId", "__key"], "left").join(modes, "semanaId", "left")
     gap = missing(F.col("precio"))
     filled = (
-        F.when(~gap, F.col("precio").cast("double"))
+        F.when(~gap, price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no")))
         .when(F.col("__pm").isNotNull(), F.col("__pm"))
         .otherwise(F.col("mode_precio"))
     )

@@ -199,6 +199,44 @@ FROM (SELECT productoId, sucursalId, semanaId, avg(precio) AS avg_precio FROM fa
       WHERE precio IS NOT NULL AND productoId IS NOT NULL AND sucursalId <> 'Sin dato' GROUP BY ALL)
 WINDOW w AS (PARTITION BY productoId, sucursalId ORDER BY semanaId)"""
 
+PRICE_HISTORY = BUILD + """,
+weekly AS (
+  SELECT productoId, sucursalId, semanaId, arg_max(precio, precioId) AS precio FROM facts
+  WHERE precio IS NOT NULL AND productoId IS NOT NULL AND sucursalId <> 'Sin dato' GROUP BY ALL),
+marked AS (
+  SELECT *, lag(precio) OVER w IS DISTINCT FROM precio AS opens FROM weekly WINDOW w AS (PARTITION BY productoId, sucursalId ORDER BY semanaId)),
+runs AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY productoId, sucursalId ORDER BY semanaId) AS period FROM marked),
+periods AS (
+  SELECT productoId, sucursalId, min(semanaId) AS valid_from, min(precio) AS precio, count(*) AS weeks FROM runs
+  GROUP BY productoId, sucursalId, period)
+SELECT *, lead(valid_from) OVER (PARTITION BY productoId, sucursalId ORDER BY valid_from) AS valid_to FROM periods"""
+
+PRICE_CHANGE_BY_CHAIN = BUILD + """,
+priced AS (
+  SELECT regexp_extract(sucursalId, '^([0-9]+-[0-9]+)-[0-9]+$', 1) AS chain, semanaId, productoId, avg(precio) AS precio FROM facts
+  WHERE precio > 0 AND productoId IS NOT NULL AND regexp_full_match(sucursalId, '[0-9]+-[0-9]+-[0-9]+') GROUP BY ALL),
+chain_weeks AS (
+  SELECT *, lag(semanaId) OVER (PARTITION BY chain ORDER BY semanaId) AS prev FROM (SELECT DISTINCT chain, semanaId FROM priced))
+SELECT w.chain, w.semanaId, w.prev AS prev_semanaId, count(b.precio) AS products, exp(avg(ln(a.precio / b.precio))) AS price_ratio
+FROM chain_weeks w JOIN priced a ON a.chain = w.chain AND a.semanaId = w.semanaId
+LEFT JOIN priced b ON b.chain = w.chain AND b.semanaId = w.prev AND b.productoId = a.productoId
+GROUP BY ALL"""
+
+CHEAPEST_NEARBY_STORE = _with(PRODUCT_CTES, STORE_CTES, WEEK_CTES, _load_ctes("20210104", True)) + """,
+places AS (SELECT sucursalId, radians(latitud) AS lat, radians(longitud) AS lng FROM sucursal WHERE latitud IS NOT NULL AND longitud IS NOT NULL),
+near AS (
+  SELECT a.sucursalId, b.sucursalId AS other, a.sucursalId <> b.sucursalId AS away,
+    12742 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ** 2))) AS km
+  FROM places a, places b),
+priced AS (
+  SELECT semanaId, productoId, sucursalId, min(precio) AS precio FROM facts
+  WHERE precio > 0 AND productoId IS NOT NULL AND sucursalId IN (SELECT sucursalId FROM places) GROUP BY ALL)
+SELECT p.semanaId, p.productoId, p.sucursalId, p.precio, q.precio AS best_precio, q.sucursalId AS best_sucursalId, n.km AS distance_km
+FROM priced p JOIN near n ON n.sucursalId = p.sucursalId AND n.km <= 10
+JOIN priced q ON q.sucursalId = n.other AND q.semanaId = p.semanaId AND q.productoId = p.productoId
+QUALIFY row_number() OVER (PARTITION BY p.semanaId, p.productoId, p.sucursalId ORDER BY q.precio, n.away, n.km, q.sucursalId) = 1"""
+
 UNKNOWN_PRODUCT_CODES = BUILD + """
 SELECT producto_id, count(DISTINCT precioId) AS lines, min(semanaId) AS first_week, max(semanaId) AS last_week
 FROM rejects WHERE tipoError = 1 GROUP BY producto_id"""
@@ -471,6 +509,9 @@ EXPORT_TABLES_CSV = _with(
 
 # Query name -> reference SQL.
 BY_QUERY = {
+    "price_history": PRICE_HISTORY,
+    "price_change_by_chain": PRICE_CHANGE_BY_CHAIN,
+    "cheapest_nearby_store": CHEAPEST_NEARBY_STORE,
     "build_price_facts": BUILD_PRICE_FACTS,
     "load_week": LOAD_WEEK,
     "load_week_rejects": LOAD_WEEK_REJECTS,

@@ -20,7 +20,7 @@ from pricehouse.functions.codes import (
     week_from_filename,
 )
 from pricehouse.operators.joins import match_codes, sized_broadcast
-from pricehouse.plans.prices import crosswalk_of, fact_values, loaded_prices, missing, stage_rows, weeks_of
+from pricehouse.plans.prices import crosswalk_of, fact_values, loaded_prices, missing, price_as_double, stage_rows, weeks_of
 from pricehouse.plans.products import build_products, read_product_feed
 from pricehouse.plans.stores import build_stores, read_store_feed
 from pricehouse.schema import BUSIEST_STORE, read_price_rows, read_table
@@ -54,6 +54,8 @@ def weekly_rule_rows(weeks: DataFrame, crosswalk: DataFrame, store: str | None =
         kept = kept.where(F.col("sucursal_id") == F.lit(store))
     kept = kept.select(
         "precio",
+        "file_name",
+        "line_no",
         repair_product_code(F.col("producto_id")).alias("code"),
         mask_date_like(F.col("sucursal_id")).alias("sucursalId"),
     )
@@ -62,7 +64,7 @@ def weekly_rule_rows(weeks: DataFrame, crosswalk: DataFrame, store: str | None =
     matched = match_codes(kept, "code", crosswalk, "antiguoId", "productoId", "productoId")
     expanded = matched.withColumn("productoId", F.explode_outer("productoId"))
     return expanded.where(~missing(F.col("precio")) & F.col("productoId").isNotNull()).select(
-        F.col("precio").cast("double").alias("precio"), "productoId", "sucursalId"
+        price_as_double(F.col("precio"), F.col("file_name"), F.col("line_no")).alias("precio"), "productoId", "sucursalId"
     )
 
 

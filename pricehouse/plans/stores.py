@@ -95,11 +95,6 @@ def read_store_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- queries over the store file --------------------------------------------
 
 
-def build_store_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The normalised store table (the five tables are written by ``plans.warehouse``)."""
-    return build_stores(read_store_feed(spark, sf_dir)).sucursal
-
-
 def store_banner_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build_stores(read_store_feed(spark, sf_dir)).comercio_bandera
 

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from pricehouse.plans import exports, prices, products, profiles, reports, stores, warehouse
+from pricehouse.plans import comparisons, exports, prices, products, profiles, reports, stores, warehouse
 from pricehouse.plans.reference_sql import BY_QUERY
 
 from .compare import assert_same, duck
 
 QUERIES = {
+    "price_history": comparisons.price_history,
+    "price_change_by_chain": comparisons.price_change_by_chain,
+    "cheapest_nearby_store": comparisons.cheapest_nearby_store,
     "build_price_facts": warehouse.build_price_facts,
-    "load_week": prices.load_week,
-    "load_week_rejects": prices.load_week_rejects,
-    "load_first_week": prices.load_first_week,
+    "load_week": warehouse.load_week,
+    "load_week_rejects": warehouse.load_week_rejects,
+    "load_first_week": warehouse.load_first_week,
     "store_average_price": reports.store_average_price,
     "store_average_from_raw": reports.store_average_from_raw,
     "chain_average_price": reports.chain_average_price,
@@ -26,7 +29,7 @@ QUERIES = {
     "next_price_id": prices.next_price_id,
     "last_price_id_literal": prices.last_price_id_literal,
     "reject_summary_by_file": reports.reject_summary_by_file,
-    "build_product_tables": products.build_product_tables,
+    "build_product_tables": warehouse.build_product_tables,
     "brand_table": products.brand_dimension,
     "product_crosswalk": products.product_crosswalk,
     "clean_product_rows": products.clean_product_rows,
@@ -34,7 +37,7 @@ QUERIES = {
     "normalise_pack_sizes": products.normalise_pack_sizes,
     "derive_ean": products.derive_ean,
     "crosswalk_audit": products.crosswalk_audit,
-    "build_store_tables": stores.build_store_tables,
+    "build_store_tables": warehouse.build_store_tables,
     "store_banner_table": stores.store_banner_table,
     "store_type_table": stores.store_type_table,
     "province_table": stores.province_table,
