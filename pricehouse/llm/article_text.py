@@ -30,6 +30,9 @@ reply respond search share sharing sidebar signup skip social sponsor sponsored
 widget""".split()
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _FURNITURE = re.compile(rf"(?:^|\s)(?!(?:has|with|no|without)[-_])(?:[a-z0-9]+[-_]+)?(?:{'|'.join(FURNITURE_NAMES)})(?:[-_]+[a-z0-9]+)*(?=\s|$)", re.I)
+#: Articles that are no page's main text.  Their other names are often topics, such as ``category-social``.
+_SIDE_ARTICLE = re.compile(r"(?:^|\s)(?:advert\w*|comments?|promo\w*|recommended|related|repl(?:y|ies)|sponsor\w*|teaser|widget)(?:[-_]+[a-z0-9]+)*(?=\s|$)", re.I)
+_ADVERT = re.compile(r"(?:^|\s)(?:ads?|advert\w*|promo|promotion|sponsor\w*)(?:[-_]+[a-z0-9]+)*(?=\s|$)", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|textarea|select|button|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -48,10 +51,10 @@ EXAMPLES = """
 15 0.5 60 0 70 0 1 1
 5 0.4 50 0 60 0.1 1 1
 3 1 80 0 60 0 1 1
-3 1 4 1 3 1 1 0
-5 1 3 1 2 1 1 0
-4 1 90 0 5 1 1 0
-6 1 5 1 0 0 1 0
+3 1 4 1 3 1 1 1
+5 1 3 1 2 1 1 1
+4 1 90 0 5 1 1 1
+6 1 5 1 0 0 1 1
 60 0 0 0 50 0 -1 0
 25 0 3 1 40 0 -1 0
 8 0 2 1 6 0 -1 0
@@ -132,14 +135,18 @@ def classify(tree, features: tuple) -> int:
     return tree
 
 
+def _names(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
+
+
 def _place(tag: str, attributes: str, place: int) -> int:
     """Where the text inside a container lies, given where the container lies: 1 in an article, -1 in page furniture, -2 in an article's own.
 
     A whole page can lie in a form or in a container named like furniture, so an article in there
     counts again.  Inside an article's furniture it doesn't: comments are often marked up as articles.
     """
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)) if attributes else ""
-    if place == -2 or tag in FURNITURE_TAGS or names and _FURNITURE.search(names):
+    furniture = _SIDE_ARTICLE if tag in ("article", "main") else _FURNITURE
+    if place == -2 or tag in FURNITURE_TAGS or furniture.search(_names(attributes)):
         return -2 if place in (1, -2) else -1
     if tag == "header":
         return place if place > 0 else -1
@@ -150,7 +157,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
     """``(text, words, link density, place)`` of each block that has text, in page order."""
     blocks, parts, linked = [], [], 0
     open_containers: list[tuple[str, int]] = []
-    place, in_link, at = 0, False, 0
+    place, in_link, advert, at = 0, False, False, 0
 
     def add(piece: str) -> int:
         parts.append(piece)
@@ -160,7 +167,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
         words = unescape("".join(parts)).split()
         parts.clear()
         if words:
-            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), max(place, -1)))
+            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), -1 if advert else max(place, -1)))
         return 0
 
     for found in _MARKUP.finditer(html):
@@ -174,6 +181,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
             parts.append(" ")
         elif tag in BLOCK_TAGS:
             linked = close()
+            advert = not ending and tag not in CONTAINERS and bool(_ADVERT.search(_names(found[4])))
             if tag in CONTAINERS and not ending:
                 open_containers.append((tag, place))
                 place = _place(tag, found[4], place)

@@ -172,6 +172,16 @@ def test_article_text_leaves_page_furniture_out():
     assert article_text.main_text("") == "" and article_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post category-social tags-news share-enabled'><p>text</p></article>", "text"),
+    ("<article><p class='advertisement'>buy this</p><p>text</p><h2>more</h2></article>", "text\n\nmore"),
+    ("<article><p>see</p><ul><li><a href=a>one link</a></li><li><a href=b>two</a></li></ul><p>end</p></article>", "see\n\none link\n\ntwo\n\nend"),
+    ("<section id=comments><article class='comment-4'><p>nice</p></article></section><article><p>text</p></article>", "text"),
+])
+def test_article_text_keeps_whole_articles(page, text):
+    assert article_text.main_text(page) == text
+
+
 def vectors(spark, n=900):
     rows = [(i, v.tolist()) for i, v in enumerate(DRAW.normal(size=(n, 16)).round(2))]
     # Made-up faulty vectors, and one row twice.
