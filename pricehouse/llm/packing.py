@@ -15,8 +15,9 @@ cut into sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import json
+import re
 from array import array
-from base64 import b64decode
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -27,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricehouse.llm.byte_pairs import byte_letters, byte_pairs
 from pricehouse.llm.words import slices
 
 CONTEXTS = (1024, 512, 256, 128)
@@ -37,16 +39,28 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_id long"
 
 
-def byte_bpe(ranks: bytes, added: dict[str, int]) -> Callable[[str], np.ndarray]:
-    """An encoder of text into its ids and ``END_ID``, from a rank file (one base64 token and its id per line).
+#: Longest run of white space that goes through the pattern, whose matching stack is limited.
+LONG_SPACE = 100_000
 
-    ``added`` has the tokens outside the ranks; text is split at them before anything is merged.
+
+def byte_bpe(file: bytes) -> Callable[[str], np.ndarray]:
+    """An encoder of text into its ids and ``END_ID``, from the content of a tokenizer file with a byte-level BPE model.
+
+    Text is split at the file's added tokens before anything is merged.
     """
     import tiktoken
 
-    merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    content, letters = json.loads(file), byte_letters()
+    added = {token["content"]: token["id"] for token in content["added_tokens"]}
+    merges = {bytes(letters[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in added}
     encoding = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=merges, special_tokens=added)
-    return lambda text: np.frombuffer(array("I", [*encoding.encode(text, allowed_special="all"), END_ID]), np.uint32)
+
+    def encode(text: str) -> np.ndarray:
+        spaces = len(text) > LONG_SPACE and any(m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", text))
+        ids = byte_pairs(file).encode(text) if spaces else encoding.encode(text, allowed_special="all")
+        return np.frombuffer(array("I", [*ids, END_ID]), np.uint32)
+
+    return encode
 
 
 @dataclass(order=True)
@@ -125,11 +139,11 @@ def step_groups(windows: list[tuple[int, list[Span]]], step_tokens: int) -> list
 
 
 def pack_documents(
-    docs: DataFrame, ranks: bytes, added: dict[str, int], contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = STEP_TOKENS
+    docs: DataFrame, file: bytes, contexts: tuple[int, ...] = CONTEXTS, step_tokens: int = STEP_TOKENS
 ) -> DataFrame:
     """One row per piece: where it comes from in its document and where it lies in its sequence.
 
-    ``ranks`` is the content of a byte-level BPE rank file, ``added`` its vocabulary's added tokens (``byte_bpe``).  Each document's ids end with ``END_ID``; a null text
+    ``file`` is the content of a tokenizer file (``byte_bpe``).  Each document's ids end with ``END_ID``; a null text
     has only that one.  Columns: ``doc_id`` as given, ``start`` and ``length``
     in the document's ids, ``ids`` (little-endian unsigned 32-bit numbers),
     ``doc_tokens``, ``sequence_id`` and ``offset``, ``context`` (the sequence's
@@ -151,7 +165,7 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["doc_id", *(x.split()[0] for x in SCHEMA.split(", "))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks, added)
+        encode = byte_bpe(file)
         sequence = step = TaskContext.get().partitionId() << 33
         left: list[Span] = []
         row, key = 0, None

@@ -7,7 +7,6 @@ The tables are Parquet: ``documents`` (doc_id, text, lang, source, n_chars),
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,18 +33,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def rank_file(folder: str | None = None) -> bytes:
-    """The byte-level BPE rank file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
-
-
-def added_tokens(folder: str | None = None) -> dict[str, int]:
-    """The added tokens and their ids, from the tokenizer file beside the rank file."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-
-
 def tokenizer_file(folder: str | None = None) -> bytes:
     """The byte-level BPE tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as file:
@@ -75,7 +62,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
-    packed = packing.pack_documents(table(spark, folder, "documents"), rank_file(), added_tokens())
+    packed = packing.pack_documents(table(spark, folder, "documents"), tokenizer_file())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_id")
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from pricehouse.llm import article_text, hamming_search, language_model, license_rules, mixing, near_duplicates, packing, quality, repeated_lines, vector_search
-from pricehouse.llm.queries import added_tokens, rank_file
+from pricehouse.llm.queries import tokenizer_file
 
 DRAW = np.random.default_rng(1)
 
@@ -80,8 +80,8 @@ def test_mix_meets_targets_and_never_exceeds_two_copies(spark):
 
 
 def test_packed_pieces_rebuild_every_document(spark):
-    texts = [prose(n) for n in (1, 30, 200, 900)] + ["one<|endoftext|> two <|endoftext|><|endoftext", *ODD]
-    pieces = packing.pack_documents(documents(spark, texts), rank_file(), added_tokens()).collect()
+    texts = [prose(n) for n in (1, 30, 200, 900)] + ["one<|endoftext|> two <|endoftext|><|endoftext", " " * 1_100_000 + "a" + "\n" * 1_100_000, *ODD]
+    pieces = packing.pack_documents(documents(spark, texts), tokenizer_file()).collect()
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
