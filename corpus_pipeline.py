@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricehouse.llm import mixing, near_duplicates, packing, quality, repeated_lines
-from pricehouse.llm.queries import added_tokens, rank_file, table
+from pricehouse.llm.queries import table, tokenizer_file
 from pricehouse.llm.staging import stored
 from pricehouse.llm.text_columns import word_count
 
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The tokens of all documents, piece by piece, in full training sequences."""
-    return packing.pack_documents(docs, rank_file(), added_tokens())
+    return packing.pack_documents(docs, tokenizer_file())
 
 
 STAGES = [
