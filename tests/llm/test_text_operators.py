@@ -204,6 +204,25 @@ def test_vector_search_recall(spark):
     assert np.mean(hits) >= 0.9 and set(found) == set(range(0, 900, 20))
 
 
+def test_vector_search_recall_with_unequal_lengths(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 16)
+    draw = np.random.default_rng(4)
+    matrix = draw.normal(size=(8000, 32)) * (draw.pareto(1.5, 8000) + 1)[:, None]
+    matrix[17] *= 1e6
+    matrix = matrix.astype(np.float32).astype(float)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<float>")
+    found: dict = {}
+    for r in vector_search.search_vectors(df, F.col("vec_id") % 80 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for q in range(0, 8000, 80):
+        best = [i for i in np.argsort(-(matrix @ matrix[q])) if i != q][:20]
+        hits.append(len(set(best) & found[q]) / 20)
+    assert np.mean(hits) >= 0.9
+
+
 def test_repeated_vector_rows_take_no_neighbours_place(spark):
     from pyspark.sql import functions as F
 
