@@ -96,7 +96,7 @@ def holdout_errors(rows: DataFrame, fraction: float = 0.1) -> DataFrame:
     priced = rows.where(F.col("p").isNotNull())
     train, test = holdout_split(priced, fraction)
     model = fit(train)
-    modes = week_modes(train.select("semanaId", F.col("p").cast("string").alias("precio")))
+    modes = week_modes(train.withColumn("precio", F.col("p").cast("string")))
     scored = model.predict(test).join(sized_broadcast(modes.select("semanaId", "mode_precio")), "semanaId", "left")
     return scored.agg(
         F.count("*").alias("rows"),
