@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pricehouse.session import stored
 
-from pricehouse.session import scratch_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read back: compact, splittable, and the same for every reader."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

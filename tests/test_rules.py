@@ -24,7 +24,7 @@ from pricehouse.functions.text import fold_accents, strip_space, tidy
 from pricehouse.operators.ids import assign_ids
 from pricehouse.operators.joins import RepeatedKeyError, join_many_to_one
 from pricehouse.operators.profile import column_mode, describe_numeric, distinct_counts, null_percentage
-from pricehouse.plans.prices import load_rows
+from pricehouse.plans.prices import load_rows, split_loaded
 from pricehouse.plans.products import build_products
 from pricehouse.plans.stores import build_stores
 from pricehouse.schema import ORDER_COL
@@ -198,6 +198,16 @@ def test_golden_weekly_load(spark, product_tables):
     assert loaded.numbered.agg(F.max("precioId")).first()[0] + 1 == 107
 
 
+def test_facts_of_the_first_and_later_weeks_come_from_one_pass(spark):
+    rows = [("f", 1, "", None, True), ("f", 2, "2.5", 7, False), ("f", 3, "", None, False), ("f", 4, "1", None, False), ("f", 5, "3", 7, None)]
+    staged = spark.createDataFrame(rows, "file_name string, line_no int, precio string, productoId long, initial boolean")
+    staged = staged.withColumns({"sucursalId": F.lit("1-1-1"), "semanaId": F.lit("20210111"), "producto_id": F.lit("x")})
+    facts, rejects = split_loaded(staged, keep=("line_no",))
+    assert sorted((r.line_no, r.precio) for r in facts.collect()) == [(1, None), (2, 2.5)]
+    assert sorted((r.line_no, r.tipoError) for r in rejects.collect()) == [(3, 1), (3, 1), (4, 1)]
+    assert "Union" not in facts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_non_numeric_price_fails_the_load(spark, product_tables):
     # A made-up corrupted price.
     lines = spark.createDataFrame(
