@@ -8,7 +8,7 @@ at one store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricehouse.functions.codes import NO_DATA, chain_from_store_id
@@ -65,6 +65,24 @@ def chain_price_changes(facts: DataFrame) -> DataFrame:
     return pairs.groupBy("chain", "semanaId", "prev_semanaId").agg(F.count(ratio).alias("products"), F.exp(F.avg(ratio)).alias("price_ratio"))
 
 
+def _placed(stores: DataFrame) -> DataFrame:
+    """Stores with known coordinates, in radians."""
+    known = stores.where("latitud IS NOT NULL AND longitud IS NOT NULL")
+    return known.select("sucursalId", F.radians("latitud").alias("lat"), F.radians("longitud").alias("lng"))
+
+
+def _point() -> dict[str, Column]:
+    """``lat`` and ``lng`` as a point in space, in kilometres from the earth's centre."""
+    x, y, z = F.cos("lat") * F.cos("lng"), F.cos("lat") * F.sin("lng"), F.sin("lat")
+    return {"x": EARTH_KM * x, "y": EARTH_KM * y, "z": EARTH_KM * z}
+
+
+def _distance(lat: Column, lng: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance in kilometres."""
+    half = F.pow(F.sin((lat - lat2) / 2), 2) + F.cos(lat) * F.cos(lat2) * F.pow(F.sin((lng - lng2) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+
+
 def nearby_stores(stores: DataFrame, km: float) -> DataFrame:
     """``(sucursalId, other, distance_km)`` for stores at most ``km`` apart, each with itself at distance 0.
 
@@ -72,32 +90,56 @@ def nearby_stores(stores: DataFrame, km: float) -> DataFrame:
     are close on the globe lie in the same cube or in neighbouring ones, at the date
     line and the poles too.  The exact distance then decides.
     """
-    lat, lng = F.radians("latitud"), F.radians("longitud")
-    placed = stores.where("latitud IS NOT NULL AND longitud IS NOT NULL").select("sucursalId", lat.alias("lat"), lng.alias("lng"))
-    point = {"x": F.cos("lat") * F.cos("lng"), "y": F.cos("lat") * F.sin("lng"), "z": F.sin("lat")}
+    point = _point()
     edge = km + _SLACK_KM
-    cells = placed.withColumns({axis: F.floor(EARTH_KM * value / edge) for axis, value in point.items()})
+    cells = _placed(stores).withColumns({axis: F.floor(value / edge) for axis, value in point.items()})
     around = cells
     for axis in point:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     others = cells.select(F.col("sucursalId").alias("other"), F.col("lat").alias("lat2"), F.col("lng").alias("lng2"), *point)
-    half = F.pow(F.sin((F.col("lat") - F.col("lat2")) / 2), 2) + F.cos("lat") * F.cos("lat2") * F.pow(F.sin((F.col("lng") - F.col("lng2")) / 2), 2)
-    distance = 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+    distance = _distance(*map(F.col, ("lat", "lng", "lat2", "lng2")))
     return around.join(others, list(point)).select("sucursalId", "other", distance.alias("distance_km")).where(F.col("distance_km") <= km)
 
 
+def store_blocks(stores: DataFrame, km: float) -> DataFrame:
+    """Each store's place, the block of space it lies in (``home``), and the ``blocks`` with stores that it may be near to.
+
+    Every store at most ``km`` away has its home among ``blocks``.
+    """
+    reach, point = km + _SLACK_KM, _point()
+    edge = 3 * reach  # larger blocks need fewer copies of an offer, but hold more stores that are too far away
+    placed = _placed(stores).distinct().withColumns(point)
+    placed = placed.withColumn("home", F.xxhash64(*(F.floor(F.col(axis) / edge) for axis in point)))
+    around = placed
+    for axis in point:
+        around = around.withColumn(axis, F.explode(F.sequence(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge))))
+    around = around.withColumn("block", F.xxhash64(*point)).join(placed.select(F.col("home").alias("block")).distinct(), "block")
+    return around.groupBy("sucursalId", "lat", "lng", "home").agg(F.collect_set("block").alias("blocks"))
+
+
 def cheapest_nearby(facts: DataFrame, stores: DataFrame, km: float = 10.0) -> DataFrame:
     """For each product a store sells in a week, the cheapest store within ``km``, itself included.
 
     Ties go to the store itself, then to the nearest one, then to the smallest id.
+    Only the offers are shuffled, by product and week.  Stores are then compared
+    where they are, block by block, and only if both sell the product.
     """
-    near = sized_broadcast(materialise(nearby_stores(stores, km)))
-    priced = facts.where("precio > 0 AND productoId IS NOT NULL").groupBy("semanaId", "productoId", F.col("sucursalId").alias("other"))
-    offers = priced.agg(F.min("precio").alias("precio")).join(near, "other")
-    own = F.col("sucursalId") == F.col("other")
-    best = F.min(F.struct("precio", (~own).alias("away"), "distance_km", "other")).alias("best")
-    found = offers.groupBy("semanaId", "productoId", "sucursalId").agg(F.min(F.when(own, F.col("precio"))).alias("precio"), best)
-    return found.where("precio IS NOT NULL").select(
+    places = sized_broadcast(materialise(store_blocks(stores, km)))
+    offers = facts.where("precio > 0 AND productoId IS NOT NULL").select("semanaId", "productoId", "sucursalId", "precio")
+    offers = offers.repartition("semanaId", "productoId").groupBy("semanaId", "productoId", "sucursalId").agg(F.min("precio").alias("precio"))
+    copies = offers.join(places, "sucursalId").withColumn("block", F.explode("blocks"))
+    offer = F.struct("sucursalId", "precio", "lat", "lng")
+    blocks = copies.groupBy("semanaId", "productoId", "block").agg(
+        F.collect_list(F.when(F.col("home") == F.col("block"), offer)).alias("here"), F.collect_list(offer).alias("around")
+    )
+    pairs = blocks.withColumn("a", F.explode("here")).withColumn("b", F.explode("around"))
+    own = F.col("a.sucursalId") == F.col("b.sucursalId")
+    pairs = pairs.select(
+        "semanaId", "productoId", "a.sucursalId", F.when(own, F.col("a.precio")).alias("own"), F.col("b.precio").alias("precio"), (~own).alias("away"),
+        _distance(*map(F.col, ("a.lat", "a.lng", "b.lat", "b.lng"))).alias("distance_km"), F.col("b.sucursalId").alias("other"),
+    ).where(F.col("distance_km") <= km)
+    best = F.min(F.struct("precio", "away", "distance_km", "other")).alias("best")
+    return pairs.groupBy("semanaId", "productoId", "sucursalId").agg(F.min("own").alias("precio"), best).select(
         "semanaId", "productoId", "sucursalId", "precio", F.col("best.precio").alias("best_precio"),
         F.col("best.other").alias("best_sucursalId"), "best.distance_km",
     )

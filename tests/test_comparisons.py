@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from pricehouse.plans.comparisons import EARTH_KM, nearby_stores, price_periods
+from pricehouse.plans.comparisons import EARTH_KM, cheapest_nearby, nearby_stores, price_periods
 
 
 def distance(a, b) -> float:
@@ -34,3 +34,29 @@ def test_a_price_that_returns_opens_a_new_period(spark):
     facts = spark.createDataFrame(rows, "precioId long, precio double, productoId long, sucursalId string, semanaId string")
     got = sorted(tuple(r)[2:] for r in price_periods(facts).collect())
     assert got == [("20210104", "20210201", 1.0, 3), ("20210201", "20210208", 2.0, 1), ("20210208", None, 1.0, 1)]
+
+
+def test_cheapest_nearby_equals_all_pairs_and_shuffles_only_the_offers(spark):
+    draw = random.Random(9)
+    centres = [(0, 180), (90, 0), (-34.6, -58.4)]
+    places = [(f"{i}-1-1", max(-90.0, min(90.0, lat + draw.uniform(-0.2, 0.2))), lng + draw.uniform(-0.2, 0.2)) for i, (lat, lng) in enumerate(centres * 15)]
+    places.append((*places[2][:1], places[2][1] + 0.3, places[2][2]))  # one id at two places
+    rows = [(week, product, p[0], float(draw.randint(1, 4))) for week in ("20210104", "20210111") for product in (1, 2) for p in places if draw.random() < 0.7]
+    stores = spark.createDataFrame(places, "sucursalId string, latitud double, longitud double")
+    facts = spark.createDataFrame(rows, "semanaId string, productoId long, sucursalId string, precio double")
+
+    cheapest = {}
+    for *key, price in rows:
+        cheapest[tuple(key)] = min(price, cheapest.get(tuple(key), price))
+    want = set()
+    for (week, product, store), price in cheapest.items():
+        near = [
+            (cheapest[week, product, b[0]], b[0] != store, distance(a, b), b[0])
+            for a in places for b in places if a[0] == store and (week, product, b[0]) in cheapest and distance(a, b) <= 10
+        ]
+        best = min(near)
+        want.add((week, product, store, price, best[0], best[3], round(best[2], 6)))
+    found = cheapest_nearby(facts, stores, 10)
+    got = [(*r[:6], round(r[6], 6)) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
