@@ -24,7 +24,6 @@ from pricehouse.plans.prices import crosswalk_of, fact_values, loaded_prices, mi
 from pricehouse.plans.products import build_products, read_product_feed
 from pricehouse.plans.stores import build_stores, read_store_feed
 from pricehouse.schema import BUSIEST_STORE, read_price_rows, read_table
-from pricehouse.session import materialise
 
 
 def average_by_store(facts: DataFrame, store: str | None = BUSIEST_STORE) -> DataFrame:
@@ -225,17 +224,13 @@ def flag_price_outliers(facts: DataFrame, k: float = 5.0) -> DataFrame:
     The robust deviation is 1.4826 x the median absolute deviation (the
     standard deviation for normal data), floored at 1 % of the median so a
     product with one dominant price does not flag every other price.  Both
-    medians are exact grouped percentiles per (product, week), joined back
-    through tables as small as the catalogue times the calendar.
+    medians are exact and taken over the same (product, week) windows, so the
+    facts are read, shuffled and sorted once.
     """
-    priced = facts.where(F.col("precio").isNotNull() & F.col("productoId").isNotNull())
-    keys = ["productoId", "semanaId"]
-    medians = priced.groupBy(*keys).agg(F.percentile("precio", 0.5).alias("median_precio"))
-    with_median = priced.join(sized_broadcast(materialise(medians)), keys)
-    spread = with_median.groupBy(*keys).agg(
-        F.percentile(F.abs(F.col("precio") - F.col("median_precio")), 0.5).alias("mad")
-    )
-    scored = with_median.join(sized_broadcast(materialise(spread)), keys)
+    priced = facts.where("precio IS NOT NULL AND productoId IS NOT NULL AND semanaId IS NOT NULL")
+    same = Window.partitionBy("productoId", "semanaId")
+    with_median = priced.withColumn("median_precio", F.percentile("precio", 0.5).over(same))
+    scored = with_median.withColumn("mad", F.percentile(F.abs(F.col("precio") - F.col("median_precio")), 0.5).over(same))
     scale = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(0.01) * F.abs(F.col("median_precio")))
     reason = (
         F.when(F.col("precio") <= 0, F.lit("not_positive"))
